@@ -259,3 +259,15 @@ def top_products_per_category_job(spark: SparkSession, folder: str) -> DataFrame
 
 def co_purchase_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
     return co_purchase_pairs(*cleaned(spark, folder, "order_lines"))
+
+
+def basket_size_distribution(lines: DataFrame) -> DataFrame:
+    """Orders per (item rows, distinct products) in the basket."""
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_distinct("product_id").alias("n_products")
+    )
+    return per_order.groupBy("n_lines", "n_products").agg(F.count(F.lit(1)).alias("n_orders")).orderBy("n_lines", "n_products")
+
+
+def basket_size_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    return basket_size_distribution(*cleaned(spark, folder, "order_lines"))
