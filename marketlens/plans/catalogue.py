@@ -208,6 +208,9 @@ def co_purchase_pairs(lines: DataFrame, n: int = 15) -> DataFrame:
     Item rows are first counted per (order, product); a pair (a, b) with
     a < b in one order then adds count_a * count_b.  This equals the plain
     self-join of item rows while joining only distinct products per order.
+    The self-join is an equi-join on order_id; should one order hold a very
+    large basket, adaptive execution splits that skewed join partition
+    across tasks.
     """
     counted = lines.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("k"))
     a = counted.select("order_id", F.col("product_id").alias("product_a"), F.col("k").alias("ka"))

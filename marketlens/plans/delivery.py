@@ -195,11 +195,13 @@ def order_seller_distance(
     centre = zips.select(
         F.col("geolocation_zip_code_prefix").alias("zip"), F.col("geolocation_lat").alias("lat"), F.col("geolocation_lng").alias("lng")
     )
-    buyer_at = buyers.select("customer_id", F.col("customer_zip_code_prefix").alias("zip")).join(
-        centre, "zip", "left"
+    # One zip prefix can hold a large share of buyers: the centres are broadcast
+    # when their count allows, else the sort-merge join is split by adaptive skew handling.
+    buyer_at = lookup_join(
+        buyers.select("customer_id", F.col("customer_zip_code_prefix").alias("zip")), centre, "zip", "left"
     ).select("customer_id", F.col("lat").alias("b_lat"), F.col("lng").alias("b_lng"))
-    seller_at = sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("zip")).join(
-        centre, "zip", "left"
+    seller_at = lookup_join(
+        sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("zip")), centre, "zip", "left"
     ).select("seller_id", F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
     joined = pairs.join(buyer_at, "customer_id", "left")
     joined = lookup_join(joined, seller_at, "seller_id", "left")
