@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.exact import cents, mean_money, money, percent, percent_money, rounded_ratio
-from marketlens.plans.common import categories, cleaned
+from marketlens.plans.common import categories, cleaned, gross, is_live
 
 
 def product_sales(lines: DataFrame) -> DataFrame:
@@ -224,6 +224,39 @@ def co_purchase_pairs(lines: DataFrame, n: int = 15) -> DataFrame:
     return pairs.orderBy(F.col("co_purchase_count").desc(), "product_a", "product_b").limit(n)
 
 
+def category_seasonality_index(orders: DataFrame, lines: DataFrame, cats: DataFrame) -> DataFrame:
+    """Each category's revenue per calendar month against its mean month.
+
+    Live gross revenue is pooled over years by month of purchase; the index
+    is ``100 * month revenue / (category revenue / 12)``, so 100 is an
+    average month and a category selling evenly all year scores 100 in every
+    month.  Months without sales have no row.  Item rows are summed per
+    (product, month) before the category lookup; the per-category total is a
+    window over at most twelve rows per category.
+    """
+    live = orders.where(is_live() & F.col("order_purchase_timestamp").isNotNull()).select(
+        "order_id", F.month("order_purchase_timestamp").alias("month_of_year")
+    )
+    per_product = (
+        live.join(lines.select("order_id", "product_id", "price", "freight_value"), "order_id")
+        .groupBy("product_id", "month_of_year")
+        .agg(F.sum(gross()).alias("revenue"))
+    )
+    per_cat = (
+        per_product.join(cats, "product_id")
+        .groupBy("category", "month_of_year")
+        .agg(F.sum("revenue").alias("revenue"))
+        .where(F.col("revenue").isNotNull())
+    )
+    yearly = F.sum("revenue").over(Window.partitionBy("category"))
+    return per_cat.select(
+        "category",
+        "month_of_year",
+        F.col("revenue").cast("double").alias("revenue"),
+        rounded_ratio(cents(F.col("revenue")) * F.lit(1200), cents(yearly), 2).alias("seasonality_index"),
+    ).orderBy("category", "month_of_year")
+
+
 # ---- jobs over a raw folder -------------------------------------------------
 
 
@@ -274,3 +307,9 @@ def basket_size_distribution(lines: DataFrame) -> DataFrame:
 
 def basket_size_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
     return basket_size_distribution(*cleaned(spark, folder, "order_lines"))
+
+
+def category_seasonality_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    lines, cats = _lines_and_categories(spark, folder)
+    (orders,) = cleaned(spark, folder, "order_headers")
+    return category_seasonality_index(orders, lines, cats)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.exact import cents, mean_money, money, percent, rounded_ratio
+from marketlens.functions.exact import MICROS_PER_DAY, cents, duration_micros, mean_money, money, percent, rounded_ratio
 from marketlens.operators.tiles import add_tiles
 from marketlens.plans.common import cleaned, gross, is_delivered, is_live, lookup_join, month_of
 
@@ -212,6 +212,97 @@ def cohort_retention(buyers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def seller_cohort_retention(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Monthly seller cohorts by first live sale month and the share still selling later.
+
+    A seller is active in a month when one of its item rows belongs to a live
+    order purchased that month.  (seller, month) pairs are made distinct with
+    a map-side partial aggregate, so a seller with a large share of all rows
+    reaches the shuffle as one row per month and map task.
+    """
+    sold = (
+        orders.where(is_live() & F.col("order_purchase_timestamp").isNotNull())
+        .select("order_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("m"))
+        .join(lines.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id"), "order_id")
+        .select("seller_id", "m")
+        .distinct()
+    )
+    first = sold.groupBy("seller_id").agg(F.min("m").alias("cohort"))
+    activity = sold.join(first, "seller_id").select(
+        "cohort", F.months_between("m", "cohort").cast("int").alias("months_since")
+    )
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = activity.groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("active_sellers"))
+    return (
+        active.join(sizes, "cohort")
+        .select(
+            F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+            "months_since",
+            "cohort_size",
+            "active_sellers",
+            percent(F.col("active_sellers"), F.col("cohort_size"), 2).alias("retention_pct"),
+        )
+        .orderBy("cohort_month", "months_since")
+    )
+
+
+def person_orders(buyers: DataFrame, orders: DataFrame) -> DataFrame:
+    """(person, order_id, ts): each live order of a person with its earliest purchase time."""
+    return (
+        orders.where(is_live() & F.col("order_purchase_timestamp").isNotNull())
+        .select("order_id", "customer_id", "order_purchase_timestamp")
+        .join(buyers.where(F.col("customer_unique_id").isNotNull()).select("customer_id", "customer_unique_id"), "customer_id")
+        .groupBy(F.col("customer_unique_id").alias("person"), "order_id")
+        .agg(F.min("order_purchase_timestamp").alias("ts"))
+    )
+
+
+def previous_purchase(per_order: DataFrame) -> DataFrame:
+    """Add ``prev_ts``, the purchase time of the person's previous order (NULL for the first).
+
+    The ordering window runs per (person, purchase day), so a person with a
+    very large share of all orders is spread over as many tasks as they have
+    purchase days.  The first order of each day takes the latest purchase of
+    the person's previous purchase day, found by a window over the per-day
+    summary, which holds one row per (person, day).
+    """
+    day = per_order.withColumn("day", F.to_date("ts"))
+    within = day.withColumn("prev_ts", F.lag("ts").over(Window.partitionBy("person", "day").orderBy("ts", "order_id")))
+    last_of_day = day.groupBy("person", "day").agg(F.max("ts").alias("last_ts"))
+    carried = last_of_day.select(
+        "person", "day", F.lag("last_ts").over(Window.partitionBy("person").orderBy("day")).alias("prev_day_last")
+    )
+    return within.join(carried, ["person", "day"]).select(
+        "person", "order_id", "ts", F.coalesce("prev_ts", "prev_day_last").alias("prev_ts")
+    )
+
+
+def repeat_purchase_interval(buyers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Distribution of whole days between a person's consecutive live orders.
+
+    Each order after a person's first adds one interval, measured from the
+    person's previous order by purchase time (orders at the same instant are
+    0 days apart).  Shares are of all intervals; ``cumulative_pct`` runs up
+    to and including the row's day count.  The histogram holds one row per
+    distinct day count, so its final window runs on a few thousand rows.
+    """
+    gaps = previous_purchase(person_orders(buyers, orders)).where(F.col("prev_ts").isNotNull())
+    gap_days = F.call_function("div", duration_micros(F.col("prev_ts"), F.col("ts")), F.lit(MICROS_PER_DAY))
+    hist = gaps.groupBy(gap_days.cast("int").alias("gap_days")).agg(F.count(F.lit(1)).alias("n_intervals"))
+    sums = hist.withColumns(
+        {
+            "total": F.sum("n_intervals").over(Window.partitionBy()),
+            "running": F.sum("n_intervals").over(Window.orderBy("gap_days").rowsBetween(Window.unboundedPreceding, 0)),
+        }
+    )
+    return sums.select(
+        "gap_days",
+        "n_intervals",
+        percent(F.col("n_intervals"), F.col("total"), 2).alias("pct_intervals"),
+        percent(F.col("running"), F.col("total"), 2).alias("cumulative_pct"),
+    ).orderBy("gap_days")
+
+
 def customer_order_frequency(buyers: DataFrame, orders: DataFrame) -> DataFrame:
     """How many persons placed 1, 2, ... distinct orders; no status filter."""
     per_person = (
@@ -316,3 +407,11 @@ def customer_order_frequency_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
     return seller_scorecard(*cleaned(spark, folder, "merchants", "order_lines", "order_headers", "order_reviews"))
+
+
+def seller_cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    return seller_cohort_retention(*cleaned(spark, folder, "order_lines", "order_headers"))
+
+
+def repeat_purchase_interval_job(spark: SparkSession, folder: str) -> DataFrame:
+    return repeat_purchase_interval(*cleaned(spark, folder, "buyers", "order_headers"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.exact import cents, mean_money, money, percent, percent_money, rounded_ratio
-from marketlens.plans.common import cleaned, gross, is_live, month_of
+from marketlens.plans.common import cleaned, gross, is_delivered, is_live, month_of
 
 
 def live_order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -157,6 +157,50 @@ def payment_split(payments: DataFrame) -> DataFrame:
     ).orderBy(F.col("value_exact").desc(), F.col("payment_type").asc_nulls_last()).drop("value_exact")
 
 
+def payment_installment_profile(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order value and lateness by the number of instalments an order was paid in.
+
+    An order's instalments are the most over its payment rows (NULL when
+    none is recorded) and its value the exact sum of its payments.  An order
+    is judged for lateness when one of its rows is delivered with both an
+    arrival and an estimate, and late when such a row arrived after the
+    estimate.  Payments and orders are each reduced to one row per order
+    before they meet, so the join is one-to-one on ``order_id``; the final
+    grouping has one key per instalment count.
+    """
+    per_order = payments.groupBy("order_id").agg(
+        F.max("payment_installments").alias("installments"),
+        F.sum(money("payment_value")).alias("value"),
+    )
+    arrival, estimate = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
+    judged = is_delivered() & arrival.isNotNull() & estimate.isNotNull()
+    lateness = (
+        orders.where(judged)
+        .groupBy("order_id")
+        .agg(F.max((arrival > estimate).cast("int")).alias("late"))
+    )
+    by_count = (
+        per_order.join(lateness, "order_id", "left")
+        .groupBy("installments")
+        .agg(
+            F.count(F.lit(1)).alias("n_orders"),
+            F.sum("value").alias("value_sum"),
+            F.count("value").alias("n_value"),
+            F.count("late").alias("n_judged"),
+            F.sum("late").alias("n_late"),
+        )
+    )
+    return by_count.select(
+        F.col("installments").alias("payment_installments"),
+        "n_orders",
+        F.col("value_sum").cast("double").alias("total_value"),
+        mean_money(F.col("value_sum"), F.col("n_value")).alias("avg_order_value"),
+        "n_judged",
+        F.coalesce(F.col("n_late"), F.lit(0)).cast("long").alias("n_late"),
+        percent(F.col("n_late"), F.col("n_judged"), 2).alias("late_pct"),
+    ).orderBy(F.col("payment_installments").asc_nulls_first())
+
+
 def revenue_rollup(orders: DataFrame, lines: DataFrame, buyers: DataFrame, cats: DataFrame) -> DataFrame:
     """Live gross revenue by (month, state, category) with rollup subtotals.
 
@@ -263,3 +307,7 @@ def daily_revenue_moving_average_job(spark: SparkSession, folder: str) -> DataFr
 
 def kpi_month_of_year_job(spark: SparkSession, folder: str) -> DataFrame:
     return month_of_year(monthly_revenue_job(spark, folder))
+
+
+def payment_installment_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_installment_profile(*cleaned(spark, folder, "order_payments", "order_headers"))

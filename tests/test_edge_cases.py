@@ -189,3 +189,62 @@ def test_freight_threshold_and_zero_revenue(spark):
                           + [line(f"b{i}", 1, product="p2", price=0.0, freight=1.0) for i in range(31)])
     got = rows(catalogue.freight_burden(lines, categories(products, names)).select("category", "freight_pct"))
     assert got == [("k2", None)]
+
+
+def test_repeat_intervals_match_a_per_person_sort(spark):
+    # made-up buyers: u1 buys twice at one instant, across midnight and after a gap;
+    # u2 has one order; a canceled order and a missing purchase time add no interval
+    orders = cleaned_table(spark, "order_headers", [
+        order("a", customer="c1", purchase="2022-01-01 10:00:00"),
+        order("b", customer="c1", purchase="2022-01-01 10:00:00"),
+        order("c", customer="c1", purchase="2022-01-01 23:59:59"),
+        order("d", customer="c2", purchase="2022-01-02 00:00:01"),
+        order("e", customer="c1", purchase="2022-01-09 00:00:00"),
+        order("x", customer="c1", status="canceled", purchase="2022-01-05 00:00:00"),
+        order("y", customer="c1", purchase="bad"),
+        order("z", customer="c3", purchase="2022-03-01 00:00:00"),
+    ])
+    buyers = cleaned_table(spark, "buyers", [("c1", "u1", 1, "x", "SP"), ("c2", "u1", 1, "x", "SP"),
+                                             ("c3", "u2", 1, "x", "SP")])
+    got = rows(people.repeat_purchase_interval(buyers, orders))
+    times = sorted([dt.datetime(2022, 1, 1, 10), dt.datetime(2022, 1, 1, 10), dt.datetime(2022, 1, 1, 23, 59, 59),
+                    dt.datetime(2022, 1, 2, 0, 0, 1), dt.datetime(2022, 1, 9)])
+    gaps = [(b - a).days for a, b in zip(times, times[1:])]
+    assert gaps == [0, 0, 0, 6]
+    assert got == [(0, 3, 75.0, 75.0), (6, 1, 25.0, 100.0)]
+
+
+def test_instalment_profile_judges_delivered_orders_only(spark):
+    payments = cleaned_table(spark, "order_payments", [
+        ("o1", 1, "credit_card", 3, 30.0), ("o1", 2, "voucher", 1, 10.005),
+        ("o2", 1, "credit_card", 3, 20.0), ("o3", 1, "boleto", None, 5.0),
+    ])
+    orders = cleaned_table(spark, "order_headers", [
+        order("o1", arrival="2022-01-25 00:00:00"), order("o2", status="shipped"), order("o3", arrival="2022-01-02 00:00:00"),
+    ])
+    got = rows(sales.payment_installment_profile(payments, orders))
+    assert got == [(None, 1, 5.0, 5.0, 1, 0, 0.0), (3, 2, 60.01, 30.01, 1, 1, 100.0)]
+
+
+def test_seasonality_index_is_against_the_mean_month(spark):
+    orders = cleaned_table(spark, "order_headers", [
+        order("o1", purchase="2021-01-05 00:00:00"), order("o2", purchase="2022-01-07 00:00:00"),
+        order("o3", purchase="2022-06-01 00:00:00"), order("o4", status="canceled", purchase="2022-06-02 00:00:00"),
+    ])
+    lines = cleaned_table(spark, "order_lines", [line("o1", 1, price=10.0), line("o2", 1, price=20.0),
+                                                 line("o3", 1, price=30.0), line("o4", 1, price=99.0)])
+    products = cleaned_table(spark, "catalog_products", [("p1", "cat", *[1.0] * 7)])
+    names = cleaned_table(spark, "category_names", [("cat", "Cat")])
+    got = rows(catalogue.category_seasonality_index(orders, lines, categories(products, names)))
+    assert got == [("Cat", 1, 30.0, 600.0), ("Cat", 6, 30.0, 600.0)]
+
+
+def test_seller_cohorts_count_distinct_sellers(spark):
+    orders = cleaned_table(spark, "order_headers", [
+        order("o1", purchase="2022-01-05 00:00:00"), order("o2", purchase="2022-02-07 00:00:00"),
+        order("o3", purchase="2022-02-09 00:00:00"),
+    ])
+    lines = cleaned_table(spark, "order_lines", [line("o1", 1, seller="s1"), line("o1", 2, seller="s2"),
+                                                 line("o2", 1, seller="s1"), line("o3", 1, seller="s3")])
+    got = rows(people.seller_cohort_retention(lines, orders))
+    assert got == [("2022-01", 0, 2, 2, 100.0), ("2022-01", 1, 2, 1, 50.0), ("2022-02", 0, 1, 1, 100.0)]
