@@ -34,6 +34,26 @@ def read_feed(spark: SparkSession, source_dir: str, table: str, files_per_batch:
     )
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names another provider.
+
+    Exact deduplication must remember every distinct row it has seen, so its
+    state grows with the feed; RocksDB keeps it on executor disk instead of
+    the JVM heap, and changelog checkpoints upload only each batch's changes.
+    A query that restarts from a checkpoint keeps the provider it began with.
+    """
+    if spark.conf.get(STATE_PROVIDER) == HEAP_STATE:
+        spark.conf.set(STATE_PROVIDER, DISK_STATE)
+        if spark.conf.get(CHANGELOG, None) is None:
+            spark.conf.set(CHANGELOG, "true")
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -77,10 +97,14 @@ def _exactly_once(table: VersionedTable, update: Callable[[DataFrame | None, Dat
 def order_dedup_stream(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Write each distinct order row once to an append-only Parquet sink.
 
-    Deduplication state lives in the checkpoint; the file sink's commit log
-    makes the output exactly-once across restarts.
+    Deduplication state lives in RocksDB, checkpointed with the query; the
+    file sink's commit log makes the output exactly-once across restarts.
+    The state holds every distinct row (a watermark would forget old rows
+    and let a late repeat through), and it is spread over the shuffle
+    partitions of the state store.
     """
     sink = f"{out_dir}/rows"
+    keep_state_on_disk(spark)
     stream = read_feed(spark, source_dir, "order_headers").dropDuplicates()
     _run(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), f"{out_dir}/checkpoint")
     return spark.read.schema(RAW_SCHEMAS["order_headers"]).parquet(sink)
@@ -120,6 +144,7 @@ def hourly_order_count_stream(spark: SparkSession, source_dir: str, out_dir: str
     seen are dropped by the watermark; closed hours are appended once.
     """
     sink = f"{out_dir}/hours"
+    keep_state_on_disk(spark)
     stream = (
         read_feed(spark, source_dir, "order_headers")
         .select("order_id", parse_datetime_text("order_purchase_timestamp").cast("timestamp").alias("purchase"))
@@ -168,6 +193,7 @@ def monthly_revenue_stream(spark: SparkSession, lines_dir: str, orders: DataFram
             *[F.sum(c).cast("decimal(38,2)").alias(c) for c in ("price_sum", "freight_sum", "gross_sum")]
         )
 
+    keep_state_on_disk(spark)
     stream = read_feed(spark, lines_dir, "order_lines").dropDuplicates(["order_id", "order_item_id"])
     _run(stream.writeStream.foreachBatch(_exactly_once(per_order, update)), f"{out_dir}/checkpoint")
     latest = per_order.latest()
@@ -212,6 +238,7 @@ def review_score_by_category_stream(spark: SparkSession, reviews_dir: str, order
             *[F.sum(c).cast("long").alias(c) for c in ("reviews", "score_sum", "score_n")]
         )
 
+    keep_state_on_disk(spark)
     stream = read_feed(spark, reviews_dir, "order_reviews").dropDuplicates(["order_id", "review_id"])
     _run(stream.writeStream.foreachBatch(_exactly_once(per_cat, update)), f"{out_dir}/checkpoint")
     latest = per_cat.latest()
