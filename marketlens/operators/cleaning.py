@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.timestamps import parse_datetime_text
+from marketlens.operators.quantiles import exact_quantiles, scalars
 from marketlens.schemas import DUPLICATE_KEYS, ORDER_TIMESTAMPS, PARTITION_KEYS, PRODUCT_MEASURES
 
 REVIEW_TEXT_FILLS = {"review_comment_title": "No Title", "review_comment_message": "No Comment"}
@@ -67,17 +68,14 @@ def fill_product_category(products: DataFrame) -> DataFrame:
 def impute_median(df: DataFrame, cols: Sequence[str] = PRODUCT_MEASURES) -> DataFrame:
     """Fill NULLs of each column with that column's exact median.
 
-    All medians come from one aggregation; its single row is broadcast to
-    every task.  An even count takes the mean of the two middle values; an
-    all-NULL column stays NULL.
+    All medians come from one distributed exact quantile pass
+    (``operators/quantiles.py``); its single row reaches every task as a
+    scalar subquery.  An even count takes the mean of the two middle values;
+    an all-NULL column stays NULL.
     """
-    medians = df.agg(*[F.median(F.col(c).cast("double")).alias(f"_median_{c}") for c in cols])
-    filled = df.crossJoin(F.broadcast(medians))
-    return filled.select(
-        *[
-            F.coalesce(F.col(c).cast("double"), F.col(f"_median_{c}")).alias(c) if c in cols else F.col(c)
-            for c in df.columns
-        ]
+    medians = scalars(exact_quantiles(df, list(cols), 0.5))
+    return df.select(
+        *[F.coalesce(F.col(c).cast("double"), medians[c]).alias(c) if c in cols else F.col(c) for c in df.columns]
     )
 
 

@@ -38,11 +38,11 @@ def relation_check(child: DataFrame, child_col: str, parent: DataFrame, parent_c
     totals = keys.agg(
         F.sum("n").alias("n_rows"), F.sum(F.when(F.col("k").isNull(), F.col("n"))).alias("n_null_keys")
     )
-    return totals.crossJoin(orphans).select(
+    return totals.select(
         F.lit(name).alias("relation"),
         F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
         F.coalesce("n_null_keys", F.lit(0)).cast("long").alias("n_null_keys"),
-        F.coalesce("n_orphans", F.lit(0)).cast("long").alias("n_orphans"),
+        F.coalesce(orphans.scalar(), F.lit(0)).cast("long").alias("n_orphans"),
     )
 
 

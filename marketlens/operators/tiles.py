@@ -59,9 +59,5 @@ def tile_of(position: Column, n: Column, k: int) -> Column:
 def add_tiles(df: DataFrame, order: Sequence[Column], k: int, tile_col: str) -> DataFrame:
     """Add ``tile_col`` = NTILE(k) over ``order`` (a total order) to every row."""
     positioned = global_position(df, order, "_tile_position")
-    total = positioned.agg(F.count(F.lit(1)).alias("_total"))
-    return (
-        positioned.crossJoin(F.broadcast(total))
-        .withColumn(tile_col, tile_of(F.col("_tile_position"), F.col("_total"), k))
-        .drop("_tile_position", "_total")
-    )
+    total = positioned.agg(F.count(F.lit(1))).scalar()
+    return positioned.withColumn(tile_col, tile_of(F.col("_tile_position"), total, k)).drop("_tile_position")

@@ -55,13 +55,8 @@ def approx_price_quantiles_by_category(lines: DataFrame, cats: DataFrame, accura
 def frequent_products(lines: DataFrame, share: float = 0.005) -> DataFrame:
     """Products making up at least ``share`` of all item rows, with their counts."""
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_count"))
-    total = lines.agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("approx_count") >= F.lit(share) * F.col("_n"))
-        .drop("_n")
-        .orderBy(F.col("approx_count").desc(), "product_id")
-    )
+    total = lines.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("approx_count") >= F.lit(share) * total).orderBy(F.col("approx_count").desc(), "product_id")
 
 
 def sampled_review_audit(reviews: DataFrame, per_stratum: int = 50, seed: int = 17) -> DataFrame:

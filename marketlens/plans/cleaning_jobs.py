@@ -82,8 +82,7 @@ def clean_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     written = write_tables(spark, cleaning.clean_tables(raw), "cleaned")
     return union_all(
         raw[n].agg(F.count(F.lit(1)).alias("rows_in"))
-        .crossJoin(written[n].agg(F.count(F.lit(1)).alias("rows_out")))
-        .select(F.lit(n).alias("table_name"), "rows_in", "rows_out")
+        .select(F.lit(n).alias("table_name"), "rows_in", written[n].agg(F.count(F.lit(1))).scalar().alias("rows_out"))
         for n in TABLE_NAMES
     ).orderBy("table_name")
 

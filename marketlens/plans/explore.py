@@ -2,7 +2,8 @@
 
 Each summary aggregates on the executors and returns a small DataFrame;
 raw prices are never brought to the driver.  The price cap is an exact
-linearly interpolated percentile computed in one aggregation.
+linearly interpolated percentile from the distributed quantile operator, and
+one-row results (cap, bounds) reach every row as scalar subqueries.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.exact import percent
+from marketlens.operators.quantiles import exact_quantiles, scalars
 from marketlens.plans.catalogue import category_item_counts
 from marketlens.plans.common import cleaned, month_of
 
@@ -51,17 +53,13 @@ def monthly_order_volume(orders: DataFrame) -> DataFrame:
 
 def price_quantile(lines: DataFrame, q: float = 0.99, col: str = "price") -> DataFrame:
     """Exact ``q`` quantile of a column, linearly interpolated, as ``price_cap``."""
-    return lines.agg(F.percentile(F.col(col).cast("double"), F.lit(q)).alias("price_cap"))
+    return exact_quantiles(lines, [col], q, ["price_cap"])
 
 
 def price_clip(lines: DataFrame, q: float = 0.99, col: str = "price") -> DataFrame:
     """Every item row with its price capped at the ``q`` quantile; NULL stays NULL."""
-    cap = price_quantile(lines, q, col)
-    return (
-        lines.crossJoin(F.broadcast(cap))
-        .withColumn(col, F.when(F.col(col) > F.col("price_cap"), F.col("price_cap")).otherwise(F.col(col)))
-        .drop("price_cap")
-    )
+    cap = scalars(price_quantile(lines, q, col))["price_cap"]
+    return lines.withColumn(col, F.when(F.col(col) > cap, cap).otherwise(F.col(col)))
 
 
 def price_histogram(lines: DataFrame, bins: int = 60, q: float = 0.99, col: str = "price") -> DataFrame:
@@ -72,25 +70,22 @@ def price_histogram(lines: DataFrame, bins: int = 60, q: float = 0.99, col: str
     """
     spark = lines.sparkSession
     clipped = price_clip(lines, q, col).where(F.col(col).isNotNull()).select(F.col(col).alias("x"))
-    bounds = clipped.agg(F.min("x").alias("lo0"), F.max("x").alias("hi0")).select(
-        F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-        F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
+    bounds = scalars(
+        clipped.agg(F.min("x").alias("lo0"), F.max("x").alias("hi0")).select(
+            F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
+            F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
+        )
     )
+    lo, hi = bounds["lo"], bounds["hi"]
     binned = (
-        clipped.crossJoin(F.broadcast(bounds))
-        .select(F.least(F.width_bucket("x", "lo", "hi", F.lit(bins)), F.lit(bins)).cast("int").alias("bin"))
+        clipped.select(F.least(F.width_bucket("x", lo, hi, F.lit(bins)), F.lit(bins)).cast("int").alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    edges = (
-        spark.range(1, bins + 1)
-        .select(F.col("id").cast("int").alias("bin"))
-        .crossJoin(F.broadcast(bounds))
-        .select(
-            "bin",
-            (F.col("lo") + (F.col("bin") - 1) * (F.col("hi") - F.col("lo")) / bins).alias("lo"),
-            (F.col("lo") + F.col("bin") * (F.col("hi") - F.col("lo")) / bins).alias("hi"),
-        )
+    edges = spark.range(1, bins + 1).select(
+        F.col("id").cast("int").alias("bin"),
+        (lo + (F.col("id") - 1) * (hi - lo) / bins).alias("lo"),
+        (lo + F.col("id") * (hi - lo) / bins).alias("hi"),
     )
     return (
         edges.join(F.broadcast(binned), "bin", "left")

@@ -3,7 +3,8 @@
 Each card is an unweighted mean or a sum over the rows of a finished report
 (several cover only a report's leading rows, as the dashboard shows them),
 rounded half away from zero to 2 places.  Every roll-up is a one-row
-aggregate, so joining them is a product of single rows.
+aggregate; the first is the card row and the others join it as scalar
+subqueries.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.exact import cents, rounded_ratio
+from marketlens.operators.quantiles import scalars
 from marketlens.plans.catalogue import freight_burden, review_by_category, top_categories
 from marketlens.plans.common import categories, cleaned
 from marketlens.plans.delivery import delivery_time_by_state, late_delivery_by_seller_state
@@ -35,25 +37,31 @@ def sum_of(df: DataFrame, col: str, name: str, money: bool = True) -> DataFrame:
     return df.agg(F.sum(col).cast("long").alias(name))
 
 
+def cards(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """One row: the columns of ``first`` followed by those of each other one-row frame."""
+    extra = [v.alias(k) for df in others for k, v in scalars(df).items()]
+    return first.select(*first.columns, *extra)
+
+
 def kpi_sales(monthly: DataFrame, top: DataFrame, payments: DataFrame, rfm: DataFrame) -> DataFrame:
     """gross_revenue, total_orders, avg_order_ticket, avg_customer_spend, top_category_sales."""
-    return (
-        sum_of(monthly, "gross_revenue", "gross_revenue")
-        .crossJoin(sum_of(monthly, "total_orders", "total_orders", money=False))
-        .crossJoin(mean_of(payments, "avg_ticket", "avg_order_ticket"))
-        .crossJoin(mean_of(rfm, "avg_monetary", "avg_customer_spend"))
-        .crossJoin(sum_of(top, "revenue", "top_category_sales"))
+    return cards(
+        sum_of(monthly, "gross_revenue", "gross_revenue"),
+        sum_of(monthly, "total_orders", "total_orders", money=False),
+        mean_of(payments, "avg_ticket", "avg_order_ticket"),
+        mean_of(rfm, "avg_monetary", "avg_customer_spend"),
+        sum_of(top, "revenue", "top_category_sales"),
     )
 
 
 def kpi_logistics(by_state: DataFrame, late: DataFrame, reviews: DataFrame, rfm: DataFrame, freight: DataFrame) -> DataFrame:
     """avg_delivery_days, late_delivery_pct, avg_review_score, customers_count, avg_freight_pct."""
-    return (
-        mean_of(by_state, "avg_actual_days", "avg_delivery_days")
-        .crossJoin(mean_of(late, "late_pct", "late_delivery_pct"))
-        .crossJoin(mean_of(reviews, "avg_score", "avg_review_score"))
-        .crossJoin(sum_of(rfm, "customer_count", "customers_count", money=False))
-        .crossJoin(mean_of(freight, "freight_pct", "avg_freight_pct"))
+    return cards(
+        mean_of(by_state, "avg_actual_days", "avg_delivery_days"),
+        mean_of(late, "late_pct", "late_delivery_pct"),
+        mean_of(reviews, "avg_score", "avg_review_score"),
+        sum_of(rfm, "customer_count", "customers_count", money=False),
+        mean_of(freight, "freight_pct", "avg_freight_pct"),
     )
 
 

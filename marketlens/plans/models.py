@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.exact import MICROS_PER_DAY, duration_micros
 from marketlens.operators.cleaning import clean_table, dedupe_table
 from marketlens.operators.current_state import latest_snapshots
+from marketlens.operators.quantiles import scalars
 from marketlens.plans.common import categories, cleaned, gross, is_delivered, is_live, month_of
 from marketlens.plans.delivery import haversine_km
 from marketlens.sources.tables import raw_table
@@ -134,7 +135,7 @@ def target_encode(examples: DataFrame, train: DataFrame, cols: list[str], prior_
     fold = F.pmod(F.xxhash64("order_id"), F.lit(folds))
     examples = examples.withColumn("_fold", F.when(~is_holdout(), fold))
     train = train.withColumn("_fold", fold)
-    prior = train.agg(F.avg("label").alias("_prior"))
+    prior = train.agg(F.avg("label")).scalar()
     names = []
     for c in cols:
         name = f"te_{c}"
@@ -145,9 +146,8 @@ def target_encode(examples: DataFrame, train: DataFrame, cols: list[str], prior_
         examples = (
             examples.join(by_key, c, "left")
             .join(by_fold, [c, "_fold"], "left")
-            .crossJoin(F.broadcast(prior))
-            .withColumn(name, (s_ + F.lit(prior_weight) * F.col("_prior")) / (n_ + F.lit(prior_weight)))
-            .drop("_s", "_n", "_fs", "_fn", "_prior")
+            .withColumn(name, (s_ + F.lit(prior_weight) * prior) / (n_ + F.lit(prior_weight)))
+            .drop("_s", "_n", "_fs", "_fn")
         )
         names.append(name)
     return examples.drop("_fold"), names
@@ -272,9 +272,9 @@ def customer_segments_kmeans(orders, lines, buyers, k: int = 5, seed: int = 11)
         .groupBy("customer_unique_id")
         .agg(F.max("ts").alias("last"), F.count_distinct("order_id").alias("frequency"), F.sum("g").alias("monetary"))
     )
-    newest = people.agg(F.max("last").alias("_newest"))
-    people = people.crossJoin(F.broadcast(newest)).withColumn(
-        "recency_days", duration_micros(F.col("last"), F.col("_newest")) / F.lit(float(MICROS_PER_DAY))
+    newest = people.agg(F.max("last")).scalar()
+    people = people.withColumn(
+        "recency_days", duration_micros(F.col("last"), newest) / F.lit(float(MICROS_PER_DAY))
     ).withColumns({"_r": F.log1p("recency_days"), "_f": F.log1p("frequency"), "_m": F.log1p("monetary")})
     people = people.fillna(0.0, subset=["_r", "_f", "_m"]).cache()
     pipe = Pipeline(
@@ -307,12 +307,11 @@ def category_revenue_forecast(orders, lines, cats, horizon: int = 3) -> DataFram
         .groupBy("category", "m")
         .agg(F.sum(gross()).cast("double").alias("y"))
     )
-    origin = monthly.agg(F.min("m").alias("_m0"), F.max("m").alias("_m1"))
-    t = F.months_between("m", "_m0").cast("double")
+    origin = scalars(monthly.agg(F.min("m").alias("m0"), F.max("m").alias("m1")))
+    m0, m1 = origin["m0"], origin["m1"]
     fit = (
-        monthly.crossJoin(F.broadcast(origin))
-        .withColumn("t", t)
-        .groupBy("category", "_m0", "_m1")
+        monthly.withColumn("t", F.months_between("m", m0).cast("double"))
+        .groupBy("category")
         .agg(
             F.count(F.lit(1)).cast("double").alias("n"),
             F.sum("t").alias("st"),
@@ -324,13 +323,12 @@ def category_revenue_forecast(orders, lines, cats, horizon: int = 3) -> DataFram
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(F.lit(0.0))
     fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n"))
-    steps = fit.sparkSession.range(1, horizon + 1).select(F.col("id").cast("int").alias("step"))
-    last_t = F.months_between("_m1", "_m0")
+    last_t = F.months_between(m1, m0)
     return (
-        fit.crossJoin(F.broadcast(steps))
+        fit.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .select(
             "category",
-            F.date_format(F.add_months("_m1", F.col("step")), "yyyy-MM").alias("month"),
+            F.date_format(F.add_months(m1, F.col("step")), "yyyy-MM").alias("month"),
             "step",
             F.round(F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * (last_t + F.col("step"))), 2).alias("forecast_revenue"),
         )

@@ -3,13 +3,16 @@
 import csv
 import itertools
 import os
+import random
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.current_state import merge_into_state, order_current_state
 from marketlens.operators.graph import co_purchase_edges, connected_components, pagerank
+from marketlens.operators.quantiles import exact_quantiles
 from marketlens.operators.tiles import add_tiles
 from marketlens.plans import approx, graph_jobs
 from marketlens.session import fresh_dir
@@ -173,3 +176,29 @@ def test_approximate_summaries_within_bounds(spark, data_dir):
             lo = prices.index(v) + 1
             hi = len(prices) - prices[::-1].index(v)
             assert lo - (0.01 * r.n + 1) <= qq * r.n <= hi + (0.01 * r.n + 1)
+
+
+def _interpolated(values, q):
+    """Brute-force linearly interpolated quantile of a list, as the percentile aggregate defines it."""
+    xs = sorted(values)
+    if not xs:
+        return None
+    pos = (len(xs) - 1) * q
+    lo, hi = int(pos // 1), int(-(-pos // 1))
+    if lo == hi or xs[lo] == xs[hi]:
+        return xs[lo]
+    return (hi - pos) * xs[lo] + (pos - lo) * xs[hi]
+
+
+@pytest.mark.parametrize("q", [0.0, 0.25, 0.5, 0.99, 1.0])
+def test_exact_quantiles_match_brute_force(spark, q):
+    rnd = random.Random(7)
+    rows = [(rnd.choice([None, rnd.randint(-20, 40) / 4]), rnd.choice([None, 2.0]), None, float(i)) for i in range(997)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(5)
+    got = exact_quantiles(df, ["a", "b", "c", "d"], q).first()
+    for i, name in enumerate("abcd"):
+        want = _interpolated([r[i] for r in rows if r[i] is not None], q)
+        if want is None:
+            assert got[name] is None
+        else:
+            assert got[name] == pytest.approx(want)
