@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.timestamps import parse_datetime_text
 from marketlens.operators.quantiles import exact_quantiles, scalars
-from marketlens.schemas import DUPLICATE_KEYS, ORDER_TIMESTAMPS, PARTITION_KEYS, PRODUCT_MEASURES
+from marketlens.schemas import DUPLICATE_KEYS, ORDER_TIMESTAMPS, PRODUCT_MEASURES
 
 REVIEW_TEXT_FILLS = {"review_comment_title": "No Title", "review_comment_message": "No Comment"}
 CATEGORY_FILL = {"product_category_name": "unknown"}
@@ -25,18 +25,16 @@ CATEGORY_FILL = {"product_category_name": "unknown"}
 UNIQUE_KEYED = {"buyers", "merchants", "category_names"}
 
 
-def drop_duplicate_rows(
-    df: DataFrame, keys: Sequence[str] | None = None, partition_by: str | None = None
-) -> DataFrame:
+def drop_duplicate_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Keep one copy of each distinct row (NULL equals NULL, text byte-wise).
 
     ``keys`` may name columns on which equal rows are known to be full copies;
-    comparing on them gives the same rows more cheaply.  ``partition_by``
-    hash-partitions the rows first on a column that later joins use, so that
-    the deduplication and the join share one shuffle.
+    comparing on them gives the same rows more cheaply.  Copies are dropped
+    inside each task before the shuffle, and the shuffle is on the whole key,
+    so an order holding a large share of all rows still spreads over many
+    tasks; the joins that follow shuffle on their own key, where adaptive
+    execution can split a skewed partition.
     """
-    if partition_by:
-        df = df.repartition(partition_by)
     return df.dropDuplicates(list(keys)) if keys else df.dropDuplicates()
 
 
@@ -44,7 +42,7 @@ def dedupe_table(name: str, df: DataFrame) -> DataFrame:
     """Exact-repeat removal for a known table, using its declared keys."""
     if name in UNIQUE_KEYED:
         return df
-    return drop_duplicate_rows(df, DUPLICATE_KEYS.get(name), PARTITION_KEYS.get(name))
+    return drop_duplicate_rows(df, DUPLICATE_KEYS.get(name))
 
 
 def coerce_timestamps(df: DataFrame, cols: Sequence[str] = ORDER_TIMESTAMPS) -> DataFrame:

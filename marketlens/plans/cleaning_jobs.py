@@ -33,7 +33,7 @@ def verify_cleaning_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_duplicate_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.drop_duplicate_rows(raw_table(spark, folder, "order_headers"), partition_by="order_id")
+    return cleaning.drop_duplicate_rows(raw_table(spark, folder, "order_headers"))
 
 
 def collapse_geolocation_job(spark: SparkSession, folder: str) -> DataFrame:

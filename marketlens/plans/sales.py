@@ -1,9 +1,8 @@
 """Sales reports: revenue by month, growth, running totals, state shares, payments.
 
 The monthly series is built once per plan from per-(month, order) totals.
-Because order rows and item rows are both hash-partitioned on ``order_id``
-when they are deduplicated, the join and the per-order aggregation run
-without another shuffle; only the small per-month partial sums move.
+The join of order and item rows and the per-order aggregation share one
+shuffle on ``order_id``; only the small per-month partial sums move after it.
 """
 
 from __future__ import annotations

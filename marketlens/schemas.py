@@ -3,8 +3,8 @@
 Timestamps arrive as text (``yyyy-MM-dd HH:mm:ss``) and stay text in the raw
 schema; cleaning parses them.  ``DUPLICATE_KEYS`` records, per table, columns
 such that rows equal on them are full copies of each other; deduplicating on
-those keys gives the same rows as a whole-row comparison and lets the
-deduplication shuffle on a key that later joins reuse.
+those keys gives the same rows as a whole-row comparison while comparing
+fewer columns.
 """
 
 from __future__ import annotations
@@ -82,14 +82,5 @@ DUPLICATE_KEYS: dict[str, list[str]] = {
     "category_names": ["product_category_name"],
 }
 
-# Key on which the deduplication shuffle is partitioned, chosen so that the
-# joins that follow can reuse it (none of these keys is skewed).
-PARTITION_KEYS: dict[str, str] = {
-    "order_headers": "order_id",
-    "order_lines": "order_id",
-    "order_payments": "order_id",
-    "order_reviews": "order_id",
-}
-
 LIVE_EXCLUDED = ["canceled", "unavailable"]
 DELIVERED = "delivered"
