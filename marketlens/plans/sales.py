@@ -161,7 +161,7 @@ def payment_installment_profile(payments: DataFrame, orders: DataFrame) -> DataF
 
     An order's instalments are the most over its payment rows (NULL when
     none is recorded) and its value the exact sum of its payments.  An order
-    is judged for lateness when one of its rows is delivered with both an
+    is measured for lateness when one of its rows is delivered with both an
     arrival and an estimate, and late when such a row arrived after the
     estimate.  Payments and orders are each reduced to one row per order
     before they meet, so the join is one-to-one on ``order_id``; the final
@@ -172,9 +172,9 @@ def payment_installment_profile(payments: DataFrame, orders: DataFrame) -> DataF
         F.sum(money("payment_value")).alias("value"),
     )
     arrival, estimate = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
-    judged = is_delivered() & arrival.isNotNull() & estimate.isNotNull()
+    measured = is_delivered() & arrival.isNotNull() & estimate.isNotNull()
     lateness = (
-        orders.where(judged)
+        orders.where(measured)
         .groupBy("order_id")
         .agg(F.max((arrival > estimate).cast("int")).alias("late"))
     )
@@ -185,7 +185,7 @@ def payment_installment_profile(payments: DataFrame, orders: DataFrame) -> DataF
             F.count(F.lit(1)).alias("n_orders"),
             F.sum("value").alias("value_sum"),
             F.count("value").alias("n_value"),
-            F.count("late").alias("n_judged"),
+            F.count("late").alias("n_measured"),
             F.sum("late").alias("n_late"),
         )
     )
@@ -194,9 +194,9 @@ def payment_installment_profile(payments: DataFrame, orders: DataFrame) -> DataF
         "n_orders",
         F.col("value_sum").cast("double").alias("total_value"),
         mean_money(F.col("value_sum"), F.col("n_value")).alias("avg_order_value"),
-        "n_judged",
+        "n_measured",
         F.coalesce(F.col("n_late"), F.lit(0)).cast("long").alias("n_late"),
-        percent(F.col("n_late"), F.col("n_judged"), 2).alias("late_pct"),
+        percent(F.col("n_late"), F.col("n_measured"), 2).alias("late_pct"),
     ).orderBy(F.col("payment_installments").asc_nulls_first())
 
 

@@ -214,7 +214,7 @@ def test_repeat_intervals_match_a_per_person_sort(spark):
     assert got == [(0, 3, 75.0, 75.0), (6, 1, 25.0, 100.0)]
 
 
-def test_instalment_profile_judges_delivered_orders_only(spark):
+def test_instalment_profile_measures_delivered_orders_only(spark):
     payments = cleaned_table(spark, "order_payments", [
         ("o1", 1, "credit_card", 3, 30.0), ("o1", 2, "voucher", 1, 10.005),
         ("o2", 1, "credit_card", 3, 20.0), ("o3", 1, "boleto", None, 5.0),
