@@ -18,6 +18,7 @@ from marketlens.plans import approx, graph_jobs
 from marketlens.session import fresh_dir
 from marketlens.sources.catalog import committed_versions, latest_version, publish_tables
 from marketlens.sources.csv import export_csv, read_csv, read_export
+from marketlens.streaming import jobs
 from tests.helpers import line, order, table
 
 
@@ -202,3 +203,16 @@ def test_exact_quantiles_match_brute_force(spark, q):
             assert got[name] is None
         else:
             assert got[name] == pytest.approx(want)
+
+
+def test_stream_state_goes_to_rocksdb_unless_the_session_names_a_provider(spark):
+    before = spark.conf.get(jobs.STATE_PROVIDER)
+    try:
+        spark.conf.set(jobs.STATE_PROVIDER, jobs.HEAP_STATE)
+        jobs.keep_state_on_disk(spark)
+        assert spark.conf.get(jobs.STATE_PROVIDER) == jobs.DISK_STATE
+        spark.conf.set(jobs.STATE_PROVIDER, "example.CustomStateStoreProvider")
+        jobs.keep_state_on_disk(spark)
+        assert spark.conf.get(jobs.STATE_PROVIDER) == "example.CustomStateStoreProvider"
+    finally:
+        spark.conf.set(jobs.STATE_PROVIDER, before)
