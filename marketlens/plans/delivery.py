@@ -17,6 +17,7 @@ from marketlens.functions.exact import (
     percent,
     wide,
 )
+from marketlens.functions.timestamps import parse_datetime_text
 from marketlens.plans.common import cleaned, is_delivered, lookup_join, month_of
 
 PURCHASE = "order_purchase_timestamp"
@@ -236,6 +237,46 @@ def review_response_time(reviews: DataFrame) -> DataFrame:
 # ---- jobs over a raw folder -------------------------------------------------
 
 
+def seller_dispatch_sla(sellers: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: item rows handed to the carrier by their shipping limit, and the mean delay.
+
+    An order's handover is the earliest carrier date over its rows; an item
+    row counts when both its shipping limit and its order's handover are
+    known, and is on time when the handover is not after the limit.
+    ``avg_delay_hours`` is the mean delay of the late rows (NULL when none).
+    Orders are reduced to one row each before the join, and the per-seller
+    sums combine inside each task, so a seller with a large share of all
+    rows reaches the final step as one partial row per task.
+    """
+    handover = orders.groupBy("order_id").agg(F.min(CARRIER).alias("handover"))
+    limit = parse_datetime_text("shipping_limit_date")
+    rows = (
+        lines.where(F.col("seller_id").isNotNull())
+        .select("order_id", "seller_id", limit.alias("limit"))
+        .join(handover, "order_id")
+        .where(F.col("limit").isNotNull() & F.col("handover").isNotNull())
+    )
+    late = F.col("handover") > F.col("limit")
+    per_seller = rows.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("dispatched_rows"),
+        F.count_if(~late).alias("on_time_rows"),
+        F.count_if(late).alias("late_rows"),
+        F.sum(F.when(late, wide(duration_micros(F.col("limit"), F.col("handover"))))).alias("delay_sum"),
+    )
+    return (
+        lookup_join(per_seller, sellers.select("seller_id", "seller_state"), "seller_id", "left")
+        .select(
+            "seller_id",
+            "seller_state",
+            "dispatched_rows",
+            "on_time_rows",
+            percent(F.col("on_time_rows"), F.col("dispatched_rows"), 2).alias("on_time_pct"),
+            mean_duration(F.col("delay_sum"), F.col("late_rows"), MICROS_PER_HOUR, 2).alias("avg_delay_hours"),
+        )
+        .orderBy("seller_id")
+    )
+
+
 def delivery_time_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
     return delivery_time_by_state(*cleaned(spark, folder, "order_headers", "buyers"))
 
@@ -264,3 +305,7 @@ def order_seller_distance_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_response_time_job(spark: SparkSession, folder: str) -> DataFrame:
     return review_response_time(*cleaned(spark, folder, "order_reviews"))
+
+
+def seller_dispatch_sla_job(spark: SparkSession, folder: str) -> DataFrame:
+    return seller_dispatch_sla(*cleaned(spark, folder, "merchants", "order_lines", "order_headers"))

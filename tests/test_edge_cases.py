@@ -248,3 +248,19 @@ def test_seller_cohorts_count_distinct_sellers(spark):
                                                  line("o2", 1, seller="s1"), line("o3", 1, seller="s3")])
     got = rows(people.seller_cohort_retention(lines, orders))
     assert got == [("2022-01", 0, 2, 2, 100.0), ("2022-01", 1, 2, 1, 50.0), ("2022-02", 0, 1, 1, 100.0)]
+
+
+def test_dispatch_sla_uses_the_earliest_handover_per_order(spark):
+    # made-up orders: o1 has two snapshots with different carrier dates, o2 is late, o3 has no handover
+    orders = cleaned_table(spark, "order_headers", [
+        order("o1", carrier="2022-01-03 00:00:00"), order("o1", status="shipped", carrier="2022-01-01 12:00:00"),
+        order("o2", carrier="2022-01-05 06:00:00"), order("o3"),
+    ])
+    lines = cleaned_table(spark, "order_lines", [
+        ("o1", 1, "p1", "s1", "2022-01-02 00:00:00", 1.0, 0.0),
+        ("o2", 1, "p1", "s1", "2022-01-05 00:00:00", 1.0, 0.0),
+        ("o2", 2, "p1", "s1", "bad", 1.0, 0.0),
+        ("o3", 1, "p1", "s2", "2022-01-02 00:00:00", 1.0, 0.0),
+    ])
+    sellers = cleaned_table(spark, "merchants", [("s1", 1, "x", "SP"), ("s2", 1, "y", "RJ")])
+    assert rows(delivery.seller_dispatch_sla(sellers, lines, orders)) == [("s1", "SP", 2, 1, 50.0, 6.0)]
