@@ -303,6 +303,46 @@ def repeat_purchase_interval(buyers: DataFrame, orders: DataFrame) -> DataFrame:
     ).orderBy("gap_days")
 
 
+def lapsed_buyers(buyers: DataFrame, orders: DataFrame, lines: DataFrame, days: int = 180) -> DataFrame:
+    """Persons whose last live order is more than ``days`` whole days before the newest one.
+
+    The newest purchase is taken over all live orders of known persons and
+    reaches every row as a scalar subquery.  Each lapsed person comes with
+    the last purchase time, live orders and lifetime gross value (0 when the
+    orders have no item rows), highest value first.  Item rows are summed per
+    order before they meet the persons.
+    """
+    per_order = person_orders(buyers, orders)
+    newest = per_order.agg(F.max("ts")).scalar()
+    value = lines.groupBy("order_id").agg(F.sum(gross()).alias("g"))
+    per_person = (
+        per_order.join(value, "order_id", "left")
+        .groupBy("person")
+        .agg(F.max("ts").alias("last"), F.count(F.lit(1)).alias("n_orders"), F.sum("g").alias("value"))
+    )
+    since = F.call_function("div", duration_micros(F.col("last"), newest), F.lit(MICROS_PER_DAY)).cast("int")
+    value_exact = F.coalesce(F.col("value"), F.lit(0).cast("decimal(18,2)"))
+    return (
+        per_person.withColumn("days_since_last", since)
+        .where(F.col("days_since_last") > F.lit(days))
+        .select(
+            F.col("person").alias("customer_unique_id"),
+            F.col("last").alias("last_purchase"),
+            "days_since_last",
+            "n_orders",
+            value_exact.alias("value_exact"),
+        )
+        .orderBy(F.col("value_exact").desc(), "customer_unique_id")
+        .select(
+            "customer_unique_id",
+            "last_purchase",
+            "days_since_last",
+            "n_orders",
+            F.col("value_exact").cast("double").alias("lifetime_value"),
+        )
+    )
+
+
 def customer_order_frequency(buyers: DataFrame, orders: DataFrame) -> DataFrame:
     """How many persons placed 1, 2, ... distinct orders; no status filter."""
     per_person = (
@@ -415,3 +455,7 @@ def seller_cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_purchase_interval_job(spark: SparkSession, folder: str) -> DataFrame:
     return repeat_purchase_interval(*cleaned(spark, folder, "buyers", "order_headers"))
+
+
+def lapsed_buyers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return lapsed_buyers(*cleaned(spark, folder, "buyers", "order_headers", "order_lines"))

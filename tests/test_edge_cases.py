@@ -264,3 +264,17 @@ def test_dispatch_sla_uses_the_earliest_handover_per_order(spark):
     ])
     sellers = cleaned_table(spark, "merchants", [("s1", 1, "x", "SP"), ("s2", 1, "y", "RJ")])
     assert rows(delivery.seller_dispatch_sla(sellers, lines, orders)) == [("s1", "SP", 2, 1, 50.0, 6.0)]
+
+
+def test_lapsed_buyers_are_measured_from_the_newest_purchase(spark):
+    # made-up buyers: u1 last bought 200 days before the newest order, u2 bought recently
+    orders = cleaned_table(spark, "order_headers", [
+        order("a", customer="c1", purchase="2022-01-01 00:00:00"),
+        order("b", customer="c1", purchase="2022-02-01 00:00:00"),
+        order("c", customer="c2", purchase="2022-08-20 00:00:00"),
+        order("x", customer="c2", status="canceled", purchase="2022-09-01 00:00:00"),
+    ])
+    lines = cleaned_table(spark, "order_lines", [line("a", 1, price=10.0, freight=1.5), line("c", 1, price=5.0)])
+    buyers = cleaned_table(spark, "buyers", [("c1", "u1", 1, "x", "SP"), ("c2", "u2", 1, "x", "SP")])
+    got = rows(people.lapsed_buyers(buyers, orders, lines))
+    assert got == [("u1", dt.datetime(2022, 2, 1), 200, 2, 11.5)]
