@@ -29,29 +29,44 @@ def co_purchase_edges(lines: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node id reachable.
 
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours; it stops when no label changes.
+    Alternating star contraction: each round first links every node's larger
+    neighbours to its smallest one, then every node's smaller neighbours to
+    the smallest of them.  The edges become stars around the smallest nodes
+    in a number of rounds that grows with the logarithm of the longest
+    chain; the loop ends when a round changes nothing.
     """
     checkpoint_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint(eager=True)
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_iterations):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("offer")
-        )
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_changed")
-        ).checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+    edges = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL").checkpoint(eager=True)
+    links = edges.where("src != dst").select(
+        F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root")
+    ).distinct()
+    seen = None
+    while True:
+        links = _contract(links).checkpoint(eager=True)
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root"))).first()
+        if state == seen:
             break
-    return labels.withColumnRenamed("label", "component")
+        seen = state
+    own = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
+    return own.join(links, "node", "left").select("node", F.coalesce("root", "node").alias("component"))
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    """One round of star contraction over (node, root) with root < node."""
+    both = links.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(
+        links.select(F.col("root").alias("u"), F.col("node").alias("v"))
+    )
+    smallest = both.groupBy("u").agg(F.min("v").alias("least"))
+    large = (
+        both.join(smallest, "u").where("v > u")
+        .select(F.col("v").alias("node"), F.least("u", "least").alias("root")).distinct()
+    )
+    lowest = large.groupBy("node").agg(F.min("root").alias("least"))
+    small = large.join(lowest, "node").where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
+    return small.unionByName(lowest.withColumnRenamed("least", "root")).distinct()
 
 
 def pagerank(
