@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import written
@@ -209,13 +209,14 @@ def _units(nodes: DataFrame) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept), one row per row of ``documents``.
+    """(doc_id, row_key, n_shingles, component_id, kept), one row per row of ``documents``.
 
     Links documents whose shingle sets of ``width`` words have a Jaccard
     similarity of at least ``percent`` / 100.  ``component_id`` is the
     smallest doc_id reachable over links, null only where every id of the
     class is null.  A null or wordless text has no shingles and is linked
     with nothing.  Rows that share a doc_id are documents of their own.
+    ``row_key`` is a hash of doc_id and text.
     """
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text"))
     rows = written(sketch_documents(documents, width), "near_duplicates/rows")
@@ -241,12 +242,29 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     classes = nodes.select("node", "set_key", "least_id").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     least = classes.groupBy("part").agg(F.min("least_id").alias("component_id"))
     named = classes.join(least, "part").select("set_key", "component_id")
-    return rows.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
-        "doc_id", "n_shingles",
+    return rows.select("doc_id", "row_key", "n_shingles", "set_key").join(named, "set_key", "left").select(
+        "doc_id", "row_key", "n_shingles",
         F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` without near duplicates: of each class one row of the smallest doc_id stays.
+
+    Documents without words are in no class and stay.
+    """
+    key = "_near_duplicate_key"
+    found = near_duplicates(documents, width, percent)
+    alone = found.where("n_shingles = 0").select(F.col("row_key").alias(key))
+    first = found.where("kept AND n_shingles > 0").groupBy("component_id").agg(F.min("row_key").alias(key)).select(key)
+    keyed = documents.withColumn(key, F.xxhash64(F.col("doc_id").cast("long"), "text"))
+    extra = Window.partitionBy(key).orderBy(F.lit(1))
+    wordless = keyed.join(alone.distinct(), key, "left_semi")
+    return wordless.select(documents.columns).unionByName(
+        keyed.join(first, key, "left_semi").withColumn("_copy", F.row_number().over(extra)).where("_copy = 1").select(documents.columns)
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share at least 85% of their three-word shingles."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), width=3, percent=85)
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), width=3, percent=85).drop("row_key")
