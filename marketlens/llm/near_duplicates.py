@@ -234,7 +234,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         "near_duplicates/likely",
     )
     links = (
-        likely.join(documents.select(_row_key(), "text"), "row_key").select("unit", "node", "text")
+        likely.join(documents.select(_row_key(), "text").hint("merge"), "row_key").select("unit", "node", "text")
         .repartition("unit").sortWithinPartitions("unit")
         .mapInArrow(_link_batches(width, percent), "src long, dst long")
     )
