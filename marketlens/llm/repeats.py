@@ -30,7 +30,7 @@ from marketlens.llm.text import POWERS, prefix_hashes, runs, slices, span_hashes
 
 LEAST, ANCHOR = 200, 60
 #: Different zones of one anchor that a task takes together.
-GROUP_ZONES = 500
+GROUP_ZONES = 2500
 #: Bytes of zones that one suffix array covers, at least one anchor's.
 ARRAY_BYTES = 1 << 19
 
@@ -76,25 +76,23 @@ _SEPARATOR = b"\xff"
 
 def suffix_order(data: np.ndarray, longest: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """Suffixes sorted by their first ``longest`` bytes at least, and names of their first 1, 2, 4, ... bytes."""
-    names = [data.astype(np.uint64)]
-    for width in (1, 2, 4):
+    key, width, names = data.astype(np.uint64), 1, []
+    while width < 8:
+        names.append(key.astype(f"u{width}"))
         after = np.zeros(len(data), np.uint64)
-        after[:-width] = names[-1][width:]
-        names.append((names[-1] << np.uint64(8 * width)) | after)
-    key, width = names[-1], 8
+        after[:-width] = key[width:]
+        key, width = (key << np.uint64(8 * width)) | after, 2 * width
     while True:
         order = np.argsort(key, kind="stable")
         ordered = key[order]
         rank = np.empty(len(data), np.uint64)
         rank[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]]))
-        names[-1] = rank
+        names.append(rank.astype(np.uint32))
         if width >= longest or int(rank.max(initial=0)) == len(data):
             return order, names
         after = np.zeros(len(data), np.uint64)
         after[:-width] = rank[width:]
-        key = (rank << np.uint64(32)) | after
-        names.append(key)
-        width *= 2
+        key, width = (rank << np.uint64(32)) | after, 2 * width
 
 
 def common_prefixes(order: np.ndarray, names: list[np.ndarray]) -> np.ndarray:
@@ -190,14 +188,30 @@ def _cut_zones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(out, kinds)], ["row_key", "start", "anchor", "kinds", "zone"])
 
 
+def joined_spans(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The spans of each text with overlapping and touching ones made one."""
+    order = np.lexsort((starts, text))
+    text, starts, ends = text[order], starts[order], ends[order]
+    shift = text.astype(np.int64) << 32
+    reach = np.maximum.accumulate(ends + shift) if len(text) else ends
+    first = np.ones(len(text), bool)
+    first[1:] = (starts + shift)[1:] > reach[:-1]
+    last = np.flatnonzero(np.concatenate([first[1:], [True]])) if len(text) else np.empty(0, np.int64)
+    return text[first], starts[first], reach[last] - shift[last]
+
+
 def _array_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats inside groups of zones; several small groups share one suffix array."""
 
     def resolve(held: dict[tuple[int, int], bytes]) -> pa.RecordBatch:
         keys = np.array(list(held), np.int64).reshape(-1, 2)
-        found = [(keys[text], start, start + length) for length, text, start in maximal_repeats(list(held.values()), LEAST)]
-        rows, starts, ends = (np.concatenate(x) if x else np.empty(0, np.int64) for x in ([k[:, 0] for k, _, _ in found], [k[:, 1] + s for k, s, _ in found], [k[:, 1] + e for k, _, e in found]))
-        return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))], ["row_key", "start", "end"])
+        found = [(text, start, start + length) for length, text, start in maximal_repeats(list(held.values()), LEAST)]
+        text, starts, ends = (np.concatenate(x) for x in zip(*found)) if found else [np.empty(0, np.int64)] * 3
+        text, starts, ends = joined_spans(text, starts, ends)
+        at = keys[text, 1]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys[text, 0]), pa.array((at + starts).astype(np.int32)), pa.array((at + ends).astype(np.int32))], ["row_key", "start", "end"]
+        )
 
     held: dict[tuple[int, int], bytes] = {}
     size = 0
