@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.cleaning import dedupe_table
 from marketlens.plans.common import categories, cleaned, is_live, month_of
+from marketlens.sources.tables import raw_table
 
 
 def approx_distinct_buyers_by_month(orders: DataFrame, buyers: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -91,4 +93,5 @@ def frequent_products_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_review_audit_job(spark: SparkSession, folder: str) -> DataFrame:
-    return sampled_review_audit(*cleaned(spark, folder, "order_reviews"))
+    """Draws from the raw reviews, so that every row returned exists in the input as it is."""
+    return sampled_review_audit(dedupe_table("order_reviews", raw_table(spark, folder, "order_reviews")))

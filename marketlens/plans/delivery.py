@@ -143,24 +143,21 @@ def delivery_estimate_accuracy(orders: DataFrame) -> DataFrame:
 
 def state_to_state_flows(orders: DataFrame, lines: DataFrame, sellers: DataFrame, buyers: DataFrame) -> DataFrame:
     """Delivered volume, delivery days and lateness per seller-state to customer-state lane."""
-    d = orders.where(is_delivered() & F.col(ARRIVAL).isNotNull()).select(
-        "order_id", "customer_id", PURCHASE, ARRIVAL, ESTIMATE
-    )
-    per_pair = (
-        d.join(lines.select("order_id", "seller_id"), "order_id")
-        .groupBy("order_id", "seller_id", "customer_id")
+    d = (
+        orders.where(is_delivered() & F.col(ARRIVAL).isNotNull())
+        .join(buyers.select("customer_id", "customer_state"), "customer_id")
+        .groupBy("order_id", "customer_state")
         .agg(
-            F.count(F.lit(1)).alias("items"),
             F.max(wide(_span(PURCHASE, ARRIVAL))).alias("days_micros"),
             F.max((F.col(ARRIVAL) > F.col(ESTIMATE)).cast("int")).alias("late"),
+            F.count(F.lit(1)).alias("snapshots"),
         )
     )
-    lanes = lookup_join(per_pair, sellers.select("seller_id", "seller_state"), "seller_id").join(
-        buyers.select("customer_id", "customer_state"), "customer_id"
-    )
+    pairs = lines.groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("items"))
+    lanes = lookup_join(d.join(pairs, "order_id"), sellers.select("seller_id", "seller_state"), "seller_id")
     by_lane = lanes.groupBy("seller_state", "customer_state").agg(
         F.count_distinct("order_id").alias("orders"),
-        F.sum("items").alias("items"),
+        F.sum(F.col("items") * F.col("snapshots")).alias("items"),
         F.sum("days_micros").alias("days_sum"),
         F.count("days_micros").alias("days_n"),
         F.count_distinct(F.when(F.col("late") == 1, F.col("order_id"))).alias("late_orders"),

@@ -81,7 +81,7 @@ def purchase_features(orders: DataFrame, lines: DataFrame, products: DataFrame,
         .select("order_id", F.col("_m.seller_id").alias("seller_id"))
     )
     feats = (
-        current.join(per_order, "order_id")
+        current.join(per_order, "order_id", "left")
         .join(main_seller, "order_id", "left")
         .join(sellers.select("seller_id", "seller_state", "seller_zip_code_prefix"), "seller_id", "left")
         .join(buyers.select("customer_id", "customer_state", "customer_zip_code_prefix"), "customer_id", "left")

@@ -19,8 +19,10 @@ from pyspark.sql import types as T
 from marketlens.sources.tables import list_paths, name_files
 
 # Text read as missing: the empty field and the common spellings of "not available".
-MISSING_TOKENS = ["", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
-                  "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
+MISSING_TOKENS = ["", "NA", "N/A", "NULL", "null", "None", "NaN", "nan"]
+
+# Text read as a number; a cast alone would also take codes such as "1d".
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 READ_OPTIONS = {
     "header": "true",
@@ -56,7 +58,7 @@ def infer_types(df: DataFrame) -> DataFrame:
         v = F.col(c)
         checks += [
             F.count_if(v.isNotNull() & v.try_cast("long").isNull()).alias(f"{c}\u0000long"),
-            F.count_if(v.isNotNull() & v.try_cast("double").isNull()).alias(f"{c}\u0000double"),
+            F.count_if(v.isNotNull() & ~v.rlike(NUMBER)).alias(f"{c}\u0000double"),
         ]
     failed = df.agg(*checks).first().asDict()
     out = []
