@@ -53,22 +53,38 @@ def read_pieces(path: str) -> list[str]:
     return sorted(p for p in pieces if len(p) <= LONGEST and p.strip().isalpha() and " " not in p[1:])
 
 
+#: Base of the polynomial that names a run of characters by a 64-bit number.
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _name(piece: str) -> int:
+    total = 0
+    for character in piece:
+        total = (total * int(_BASE) + ord(character)) % (1 << 64)
+    return total
+
+
 class Segmenter:
     """Forward and backward sums over all ways to cut words into pieces, for many words at once."""
 
     def __init__(self, pieces: list[str], chances: np.ndarray) -> None:
-        self.ids = {piece: i for i, piece in enumerate(pieces)}
+        names = np.array([_name(piece) for piece in pieces], np.uint64)
+        self.order = np.argsort(names)
+        self.names = names[self.order]
         self.chances = np.vstack([chances, np.full((1, chances.shape[1]), FLOOR), np.zeros((1, chances.shape[1]))])
         self.single, self.none = len(pieces), len(pieces) + 1
 
     def lattice(self, words: list[str]) -> np.ndarray:
         """Piece ids (words x end x length) of equally long words; what is no piece has chance 0."""
-        get, n = self.ids.get, len(words[0])
-        found = [
-            get(word[end - size : end], self.single if size == 1 else self.none) if size <= end else self.none
-            for word in words for end in range(1, n + 1) for size in range(1, LONGEST + 1)
-        ]
-        return np.array(found, np.int32).reshape(len(words), n, LONGEST)
+        n = len(words[0])
+        letters = np.array(words, f"<U{n}").view(np.uint32).reshape(len(words), n).astype(np.uint64)
+        ids = np.full((len(words), n, LONGEST), self.none, np.int32)
+        names = np.zeros((len(words), n + 1), np.uint64)
+        for size in range(1, min(LONGEST, n) + 1):
+            names = names[:, :-1] * _BASE + letters[:, size - 1 :]
+            place = np.minimum(np.searchsorted(self.names, names), self.single - 1)
+            ids[:, size - 1 :, size - 1] = np.where(self.names[place] == names, self.order[place], self.single if size == 1 else self.none)
+        return ids
 
     def forward(self, ids: np.ndarray) -> np.ndarray:
         """Summed probabilities of all ways to reach each position of each word."""
