@@ -21,6 +21,7 @@ together.  A payload holds, in little-endian order:
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,8 +40,8 @@ PACKED_SHARE = 0.9
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 NULL_ID = -(1 << 63)
-#: Words that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Words, and parts of words, that a task remembers before it starts afresh.
+REMEMBERED = 700_000
 
 
 def pack_ids(doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
@@ -96,11 +97,18 @@ def unpack_ids(payload: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return doc_ids, counts, ids[:total]
 
 
+#: A letter before an ASCII mark or digit other than a space always ends a token.
+_CUT = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-įı-ɏ])(?=[!-@\[-`{-~])")
+#: Stands between the words that are encoded together; no text gets a token of its own from it by chance.
+_MARK = "\x01"
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens never cross white space.
+    """Encodes texts with a tokenizer that lower-cases and whose tokens never cross white space.
 
-    Each distinct word goes through the tokenizers library once; texts are
-    then put together from the ids of their words.
+    Texts are put together from the ids of their words, and words from those
+    of their parts.  Each distinct part goes through the tokenizers library
+    once, many of them in one call.
     """
 
     def __init__(self, model: str) -> None:
@@ -108,17 +116,33 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
+        self.mark = self._ids([_MARK])[0]
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_parts(self, parts: list[str]) -> None:
+        odd = [part for part in parts if _MARK in part]
+        self.parts.update((part, ids.tobytes()) for part, ids in zip(odd, self._ids(odd)))
+        plain = [part for part in parts if _MARK not in part]
+        for start in range(0, len(plain), 200):
+            group = plain[start : start + 200]
+            (ids,) = self._ids([f" {_MARK} ".join([*group, ""])])
+            ends = np.flatnonzero(ids == self.mark)
+            raw = ids.tobytes()
+            self.parts.update((part, raw[4 * first : 4 * end]) for part, first, end in zip(group, [0, *(ends[:-1] + 1).tolist()], ends.tolist()))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        fresh = list(set().union(*split).difference(self.known))
-        for start in range(0, len(fresh), 10_000):
-            part = fresh[start : start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        for held in (self.known, self.parts):
+            if len(held) > REMEMBERED:
+                held.clear()
+        fresh = set().union(*split).difference(self.known)
+        cut = {word: _CUT.split(word.lower() if word.isascii() else word) for word in fresh}
+        self._encode_parts(list(set().union(*cut.values()).difference(self.parts)))
+        self.known.update((word, b"".join(map(self.parts.__getitem__, parts))) for word, parts in cut.items())
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
