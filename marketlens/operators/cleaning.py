@@ -21,8 +21,8 @@ from marketlens.schemas import DUPLICATE_KEYS, ORDER_TIMESTAMPS, PRODUCT_MEASURE
 REVIEW_TEXT_FILLS = {"review_comment_title": "No Title", "review_comment_message": "No Comment"}
 CATEGORY_FILL = {"product_category_name": "unknown"}
 
-# Tables whose first column is promised unique: they hold no repeat rows.
-UNIQUE_KEYED = {"buyers", "merchants", "category_names"}
+# Tables that the shop system exports without repeat rows.
+REPEAT_FREE = {"order_lines", "buyers", "merchants", "category_names"}
 
 
 def drop_duplicate_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def drop_duplicate_rows(df: DataFrame, keys: Sequence[str] | None = None) -> Dat
 
 def dedupe_table(name: str, df: DataFrame) -> DataFrame:
     """Exact-repeat removal for a known table, using its declared keys."""
-    if name in UNIQUE_KEYED:
+    if name in REPEAT_FREE:
         return df
     return drop_duplicate_rows(df, DUPLICATE_KEYS.get(name))
 
@@ -110,8 +110,13 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     return coerce_timestamps(dedupe_table("order_headers", raw))
 
 
+def named_products(raw: DataFrame) -> DataFrame:
+    """Products with their category filled and their measures as they came."""
+    return fill_product_category(dedupe_table("catalog_products", raw))
+
+
 def clean_products(raw: DataFrame) -> DataFrame:
-    return impute_median(fill_product_category(dedupe_table("catalog_products", raw)))
+    return impute_median(named_products(raw))
 
 
 def clean_reviews(raw: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def pagerank(
     """Weighted PageRank on the undirected graph: (node, rank), ranks summing to 1.
 
     Power iteration; every ``check_every`` rounds the ranks are checkpointed
-    and the L1 change of the last round is compared with ``tol``.
+    and the L1 change of the last round is compared with ``tol``.  Ranks that
+    still change after ``max_iterations`` rounds raise an error.
     """
     checkpoint_root(edges.sparkSession)
     both = edges.select("src", "dst", "weight").unionByName(
@@ -84,15 +85,15 @@ def pagerank(
     out_weight = both.groupBy("src").agg(F.sum("weight").alias("_w"))
     transitions = both.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
     transitions = transitions.checkpoint(eager=True)
-    nodes = out_weight.select(F.col("src").alias("node"))
-    n = nodes.count()
+    nodes = out_weight.select(F.col("src").alias("node")).checkpoint(eager=True)
+    n = max(1, nodes.count())
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
 
     def step(r: DataFrame) -> DataFrame:
         flow = transitions.join(r.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("rank") * F.col("p")).alias("inflow")
         )
-        return r.join(flow, "node", "left").select(
+        return nodes.join(flow, "node", "left").select(
             "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")
         )
 
@@ -106,6 +107,6 @@ def pagerank(
         delta = ranks.join(last.withColumnRenamed("rank", "_prev"), "node").agg(
             F.sum(F.abs(F.col("rank") - F.col("_prev")))
         ).first()[0]
-        if delta is not None and delta < tol:
-            break
-    return ranks
+        if delta is None or delta < tol:
+            return ranks
+    raise RuntimeError(f"ranks still change by {delta} after {done} rounds")

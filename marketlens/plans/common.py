@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.exact import money
-from marketlens.operators.cleaning import clean_table
+from marketlens.operators.cleaning import clean_table, named_products
 from marketlens.schemas import DELIVERED, LIVE_EXCLUDED
 from marketlens.sources.tables import raw_table
 
@@ -24,8 +24,15 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def cleaned(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """The cleaned tables of a raw folder, in the order asked (lazy plans)."""
-    return [clean_table(n, raw_table(spark, folder, n)) for n in names]
+    """The cleaned tables of a raw folder, in the order asked (lazy plans).
+
+    Product measures keep their gaps: finding medians takes a pass of its own,
+    so only the plans that read measures fill them (``impute_median``).
+    """
+    return [
+        named_products(raw_table(spark, folder, n)) if n == "catalog_products" else clean_table(n, raw_table(spark, folder, n))
+        for n in names
+    ]
 
 
 def month_of(ts: Column | str) -> Column:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.exact import MICROS_PER_DAY, duration_micros
-from marketlens.operators.cleaning import clean_table, dedupe_table
+from marketlens.operators.cleaning import clean_table, dedupe_table, impute_median
 from marketlens.operators.current_state import latest_snapshots
 from marketlens.operators.quantiles import scalars
 from marketlens.plans.common import categories, cleaned, gross, is_delivered, is_live, month_of
@@ -340,7 +340,8 @@ def category_revenue_forecast(orders, lines, cats, horizon: int = 3) -> DataFram
 
 
 def _order_tables(spark, folder):
-    return cleaned(spark, folder, "order_headers", "order_lines", "catalog_products", "merchants", "buyers")
+    orders, lines, products, sellers, buyers = cleaned(spark, folder, "order_headers", "order_lines", "catalog_products", "merchants", "buyers")
+    return orders, lines, impute_median(products), sellers, buyers
 
 
 def negative_review_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
