@@ -25,7 +25,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.exact import MICROS_PER_DAY, duration_micros
@@ -122,42 +122,51 @@ def _fill(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.fillna(0.0, subset=cols).fillna("unknown", subset=STATES)
 
 
-def target_encode(examples: DataFrame, train: DataFrame, cols: list[str], prior_weight: float = 20.0,
-                  folds: int = 5) -> tuple[DataFrame, list[str]]:
-    """Add, per key column, the smoothed mean label of its key over training rows.
+def _known_outcomes(examples: DataFrame, key: Column) -> DataFrame:
+    """(key, bought, s, n): sum and number of the training labels known before each day of purchase.
 
-    Means shrink toward the global training mean with ``prior_weight``
-    pseudo-rows.  Training rows are split into ``folds`` folds by a hash of
-    the order id, and a training row's encoding uses only the other folds,
-    so the model never sees its own label through it; hold-out rows use
-    every training row.  Returns the widened examples and the new columns.
+    Labels are summed per key and day first, so a running sum sees one row
+    for each day of a key, however many orders it has.
     """
-    fold = F.pmod(F.xxhash64("order_id"), F.lit(folds))
-    examples = examples.withColumn("_fold", F.when(~is_holdout(), fold))
-    train = train.withColumn("_fold", fold)
-    prior = train.agg(F.avg("label")).scalar()
-    names = []
+    arrived = examples.where(~is_holdout()).groupBy(key.alias("key"), F.to_date(ARRIVAL).alias("bought")).agg(
+        F.sum("label").alias("s"), F.count(F.lit(1)).alias("n")
+    )
+    asked = examples.select(key.alias("key"), "bought", F.lit(0.0).alias("s"), F.lit(0).alias("n")).distinct()
+    earlier = Window.partitionBy("key").orderBy("bought").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        arrived.unionByName(asked).where("key IS NOT NULL AND bought IS NOT NULL")
+        .groupBy("key", "bought").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+        .select("key", "bought", F.sum("s").over(earlier).alias("s"), F.sum("n").over(earlier).alias("n"))
+    )
+
+
+def add_track_records(examples: DataFrame, cols: list[str], prior_weight: float = 20.0) -> tuple[DataFrame, list[str]]:
+    """Add, per key column, the smoothed mean label of its key's earlier orders.
+
+    Only training orders that arrived on a day before the purchase count, as
+    no other outcome was known then.  Means shrink toward that of all such
+    orders with ``prior_weight`` pseudo-rows.  Returns the widened examples
+    and the new columns.
+    """
+    examples = examples.withColumn("bought", F.to_date(PURCHASE))
+    usual = _known_outcomes(examples, F.lit("all")).select("bought", F.coalesce(F.try_divide("s", "n"), F.lit(0.0)).alias("track_all"))
+    out = examples.join(usual, "bought", "left").fillna(0.0, subset=["track_all"])
     for c in cols:
-        name = f"te_{c}"
-        by_fold = train.groupBy(c, "_fold").agg(F.sum("label").alias("_fs"), F.count(F.lit(1)).alias("_fn"))
-        by_key = by_fold.groupBy(c).agg(F.sum("_fs").alias("_s"), F.sum("_fn").alias("_n"))
-        s_ = F.coalesce(F.col("_s"), F.lit(0.0)) - F.coalesce(F.col("_fs"), F.lit(0.0))
-        n_ = F.coalesce(F.col("_n"), F.lit(0)) - F.coalesce(F.col("_fn"), F.lit(0))
-        examples = (
-            examples.join(by_key, c, "left")
-            .join(by_fold, [c, "_fold"], "left")
-            .withColumn(name, (s_ + F.lit(prior_weight) * prior) / (n_ + F.lit(prior_weight)))
-            .drop("_s", "_n", "_fs", "_fn")
+        known = _known_outcomes(examples, F.col(c)).withColumnRenamed("key", c)
+        s, n = (F.coalesce(x, F.lit(0)) for x in ("s", "n"))
+        out = (
+            out.join(known, [c, "bought"], "left")
+            .withColumn(f"track_{c}", (s + F.lit(prior_weight) * F.col("track_all")) / (n + F.lit(prior_weight)))
+            .drop("s", "n")
         )
-        names.append(name)
-    return examples.drop("_fold"), names
+    return out.drop("bought"), ["track_all", *(f"track_{c}" for c in cols)]
 
 
 def _train_and_score(examples: DataFrame, numeric: list[str], estimator, keys: list[str], out: str,
-                     regression: bool = False, encode: list[str] | None = None) -> DataFrame:
+                     regression: bool = False, track: list[str] | None = None) -> DataFrame:
     examples = _fill(examples, numeric)
-    if encode:
-        examples, extra = target_encode(examples, examples.where(~is_holdout()), encode)
+    if track:
+        examples, extra = add_track_records(examples, track)
         numeric = numeric + extra
     examples = examples.cache()
     train = examples.where(~is_holdout())
@@ -192,30 +201,28 @@ def negative_review_classifier(orders, lines, reviews_raw, products, sellers, bu
         .withColumn("label", (F.col("review_score") <= 2).cast("double"))
     )
     gbt = GBTClassifier(maxIter=60, maxDepth=4, stepSize=0.1, seed=7, maxBins=64)
-    return _train_and_score(examples, numeric, gbt, ["review_id", "order_id"], "p_negative", encode=["seller_id", "lane"])
+    return _train_and_score(examples, numeric, gbt, ["review_id", "order_id"], "p_negative")
 
 
 def late_delivery_classifier(orders, lines, products, sellers, buyers, zips=None) -> DataFrame:
     """p_late for hold-out delivered orders from facts known at purchase."""
-    feats = purchase_features(orders, lines, products, sellers, buyers, zips)
+    arrived = orders.where(is_delivered() & F.col(ARRIVAL).isNotNull())
     numeric = NUMERIC + (["distance_km"] if zips is not None else [])
-    examples = feats.where(is_delivered() & F.col(ARRIVAL).isNotNull()).withColumn(
-        "label", (F.col(ARRIVAL) > F.col(ESTIMATE)).cast("double")
+    examples = purchase_features(arrived, lines, products, sellers, buyers, zips).withColumn(
+        "label", F.coalesce(F.col(ARRIVAL) > F.col(ESTIMATE), F.lit(False)).cast("double")
     )
     gbt = GBTClassifier(maxIter=60, maxDepth=4, stepSize=0.1, seed=7, maxBins=64)
-    return _train_and_score(examples, numeric, gbt, ["order_id"], "p_late", encode=["seller_id", "lane", "customer_zip_code_prefix"])
+    return _train_and_score(examples, numeric, gbt, ["order_id"], "p_late", track=["seller_id", "lane", "customer_zip_code_prefix"])
 
 
 def delivery_days_regression(orders, lines, products, sellers, buyers, zips) -> DataFrame:
     """predicted_days for hold-out delivered orders (purchase to arrival)."""
-    feats = purchase_features(orders, lines, products, sellers, buyers, zips)
+    arrived = orders.where(is_delivered() & F.col(PURCHASE).isNotNull() & F.col(ARRIVAL).isNotNull())
     numeric = NUMERIC + ["distance_km", "b_lat", "b_lng", "s_lat", "s_lng"]
-    examples = feats.where(is_delivered() & F.col(PURCHASE).isNotNull() & F.col(ARRIVAL).isNotNull()).withColumn(
-        "label", _days(PURCHASE, ARRIVAL)
-    )
+    examples = purchase_features(arrived, lines, products, sellers, buyers, zips).withColumn("label", _days(PURCHASE, ARRIVAL))
     gbt = GBTRegressor(maxIter=80, maxDepth=5, stepSize=0.1, seed=7, maxBins=64, lossType="absolute")
     return _train_and_score(examples, numeric, gbt, ["order_id"], "predicted_days", regression=True,
-                            encode=["seller_id", "lane", "customer_zip_code_prefix"])
+                            track=["seller_id", "lane", "customer_zip_code_prefix"])
 
 
 def normalized_text(c: Column | str) -> Column:

@@ -3,9 +3,9 @@
 ``export_report_pack`` computes the fifteen business reports over a set of
 cleaned tables and exports each as a CSV folder under its fixed name.
 ``refresh_and_export`` runs load, clean, publish and export over one raw
-folder.  All writes are new committed versions (see
-``marketlens.sources.catalog``), so a run that stops part way leaves nothing
-half visible and the next run ends in the same tables and exports.
+folder.  Tables and exports are written aside and take their names only when
+finished, so a run that stops part way leaves nothing half visible and the
+next run ends in the same tables and exports.
 """
 
 from __future__ import annotations

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.exact import MICROS_PER_DAY, cents, duration_micros, mean_money, money, percent, rounded_ratio
 from marketlens.operators.tiles import add_tiles
 from marketlens.plans.common import cleaned, gross, is_delivered, is_live, lookup_join, month_of
+from marketlens.sources.catalog import write_tables
 
 
 def customer_ltv(buyers: DataFrame, orders: DataFrame, lines: DataFrame, n: int = 20) -> DataFrame:
@@ -434,7 +435,9 @@ def rfm_segments_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_rfm_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    return customer_rfm_table(*cleaned(spark, folder, "buyers", "order_headers", "order_lines"))
+    """Write the per-person score table and return it as read back."""
+    scores = customer_rfm_table(*cleaned(spark, folder, "buyers", "order_headers", "order_lines"))
+    return write_tables(spark, {"customer_rfm": scores}, "people")["customer_rfm"]
 
 
 def cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,8 +58,13 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], purpose:
 
 
 def register(spark: SparkSession, name: str, path: str) -> None:
-    """Make a stored version queryable by name, replacing any earlier binding."""
-    spark.read.parquet(path).createOrReplaceTempView(name)
+    """Make a stored version queryable by name in every session of the catalog.
+
+    The catalog's view of that name turns to the new version in one step.  A
+    temporary view of this session would hide it, so that one goes.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+    spark.catalog.dropTempView(name)
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str | None = None) -> DataFrame:
@@ -97,5 +102,5 @@ def open_published(spark: SparkSession, names, root: str | None = None) -> dict[
 
 
 def run_sql(spark: SparkSession, text: str) -> DataFrame:
-    """Run SQL text (Spark's dialect) over the tables bound in this session."""
+    """Run SQL text (Spark's dialect) over the published tables."""
     return spark.sql(text)

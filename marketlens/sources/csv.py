@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.sources.tables import list_paths, name_files
+from marketlens.session import new_version
+from marketlens.sources.tables import list_paths, name_files, replace_folder
 
 # Text read as missing: the empty field and the common spellings of "not available".
 MISSING_TOKENS = ["", "NA", "N/A", "NULL", "null", "None", "NaN", "nan"]
@@ -106,22 +107,19 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def export_csv(df: DataFrame, out_dir: str, name: str, single_file: bool = False) -> DataFrame:
-    """Export a result as a new committed version of the CSV folder ``out_dir/name``.
+    """Export a result as the CSV folder ``out_dir/name``, in place of an earlier export.
 
-    The newest committed version replaces earlier exports of that name for
-    every reader (see ``marketlens.sources.catalog``).  Returns ``df``.
+    The rows are first written under ``out_dir/_staged`` and then moved, so a
+    stopped run leaves nothing half written under the name.  The earlier
+    export moves to ``out_dir/_replaced``; nothing is deleted.  Returns ``df``.
     """
-    from marketlens.session import new_version
-
-    write_csv(df, f"{out_dir.rstrip('/')}/{name}/{new_version()}", single_file)
+    out_dir, version = out_dir.rstrip("/"), new_version()
+    staged = f"{out_dir}/_staged/{name}/{version}"
+    write_csv(df, staged, single_file)
+    replace_folder(df.sparkSession, staged, f"{out_dir}/{name}", f"{out_dir}/_replaced/{name}/{version}")
     return df
 
 
 def read_export(spark: SparkSession, out_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read back the newest committed export of ``name``."""
-    from marketlens.sources.catalog import latest_version
-
-    path = latest_version(spark, f"{out_dir.rstrip('/')}/{name}")
-    if path is None:
-        raise FileNotFoundError(f"no export named {name!r} under {out_dir}")
-    return read_csv(spark, path, schema, tokens=[])
+    """Read back the export ``name``."""
+    return read_csv(spark, f"{out_dir.rstrip('/')}/{name}", schema, tokens=[])

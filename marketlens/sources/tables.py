@@ -24,6 +24,19 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def replace_folder(spark: SparkSession, new: str, target: str, retired: str) -> None:
+    """Move the finished folder ``new`` to ``target``; what stood there moves to ``retired``."""
+    fs, at = _hadoop_fs(spark, target)
+    _, source = _hadoop_fs(spark, new)
+    _, aside = _hadoop_fs(spark, retired)
+    if fs.exists(at):
+        fs.mkdirs(aside.getParent())
+        if not fs.rename(at, aside):
+            raise OSError(f"cannot move {target} to {retired}")
+    if not fs.rename(source, at):
+        raise OSError(f"cannot move {new} to {target}")
+
+
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a glob pattern, listed through the Hadoop file system."""
     fs, jpath = _hadoop_fs(spark, pattern)

@@ -137,30 +137,41 @@ def late_delivery_alert_stream(spark: SparkSession, source_dir: str, out_dir: st
     return out if out is not None else spark.createDataFrame([], "order_id string, days_late double")
 
 
-def hourly_order_count_stream(spark: SparkSession, source_dir: str, out_dir: str, lateness: str = "1 day") -> DataFrame:
-    """Distinct orders per purchase hour, each hour closed once the watermark passes it.
+def hourly_order_count_stream(spark: SparkSession, source_dir: str, out_dir: str, allowed_days: int = 1) -> DataFrame:
+    """Distinct orders per purchase hour: hour_start, hour_end, orders, late_orders, closed.
 
-    Rows arriving later than ``lateness`` behind the newest purchase time
-    seen are dropped by the watermark; closed hours are appended once.
+    An hour closes ``allowed_days`` after its end, by the newest purchase time
+    seen.  ``orders`` stays as it is from then on; orders that arrive later
+    still count, in ``late_orders``.
     """
-    sink = f"{out_dir}/hours"
+    table = VersionedTable(spark, f"{out_dir}/hours")
+    allowed = F.make_dt_interval(days=F.lit(allowed_days))
+
+    def update(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        counts = batch.groupBy(F.window("purchase", "1 hour").alias("hour")).agg(F.count(F.lit(1)).alias("n"), F.max("purchase").alias("newest"))
+        late = F.lit(False) if current is None else F.coalesce(F.col("hour.end") + allowed <= current.agg(F.max("newest")).scalar(), F.lit(False))
+        counts = counts.select(
+            F.col("hour.start").alias("hour_start"), F.col("hour.end").alias("hour_end"),
+            F.when(late, 0).otherwise(F.col("n")).alias("orders"), F.when(late, F.col("n")).otherwise(0).alias("late_orders"), "newest",
+        )
+        rows = counts if current is None else current.unionByName(counts)
+        return rows.groupBy("hour_start", "hour_end").agg(
+            F.sum("orders").alias("orders"), F.sum("late_orders").alias("late_orders"), F.max("newest").alias("newest")
+        )
+
     keep_state_on_disk(spark)
     stream = (
         read_feed(spark, source_dir, "order_headers")
-        .select("order_id", parse_datetime_text("order_purchase_timestamp").cast("timestamp").alias("purchase"))
+        .select("order_id", parse_datetime_text("order_purchase_timestamp").alias("purchase"))
         .where(F.col("purchase").isNotNull())
-        .withWatermark("purchase", lateness)
-        .dropDuplicatesWithinWatermark(["order_id"])
-        .groupBy(F.window("purchase", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("orders"))
-        .select(
-            F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
-            "orders",
-        )
+        .dropDuplicates(["order_id"])
     )
-    _run(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), f"{out_dir}/checkpoint")
-    return spark.read.schema("hour_start timestamp_ntz, hour_end timestamp_ntz, orders bigint").parquet(sink)
+    _run(stream.writeStream.foreachBatch(_exactly_once(table, update)), f"{out_dir}/checkpoint")
+    hours = table.latest()
+    if hours is None:
+        return spark.createDataFrame([], "hour_start timestamp_ntz, hour_end timestamp_ntz, orders bigint, late_orders bigint, closed boolean")
+    closed = F.col("hour_end") + allowed <= hours.agg(F.max("newest")).scalar()
+    return hours.select("hour_start", "hour_end", "orders", "late_orders", closed.alias("closed")).orderBy("hour_start")
 
 
 # ---- line feed --------------------------------------------------------------

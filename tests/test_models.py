@@ -44,6 +44,20 @@ def test_negative_review_classifier_holdout_auc(spark, folder):
     labels = reviews.where("review_score is not null").select(
         "review_id", "order_id", (F.col("review_score") <= 2).cast("double").alias("label")).distinct()
     assert _auc(pred, labels, "p_negative") >= 0.6
+    assert pred.count() == labels.where(models.is_holdout()).select("review_id", "order_id").distinct().count()
+
+
+def test_track_records_hold_only_earlier_outcomes(spark):
+    # Made-up orders: bought, arrived, late or not; ids that start with 0 are held out.
+    rows = [("a", "s", "2022-01-01", "2022-01-05", 1.0), ("b", "s", "2022-01-05", "2022-01-07", 0.0),
+            ("c", "s", "2022-01-06", "2022-01-09", 1.0), ("0", "s", "2022-01-02", "2022-01-06", 0.0),
+            ("d", "s", "2022-01-08", "2022-01-09", 1.0), ("e", None, "2022-01-10", "2022-01-11", 0.0)]
+    examples = spark.createDataFrame(rows, "order_id string, seller_id string, bought_at string, arrived_at string, label double").select(
+        "order_id", "seller_id", "label", F.to_timestamp_ntz("bought_at").alias(models.PURCHASE), F.to_timestamp_ntz("arrived_at").alias(models.ARRIVAL))
+    found, names = models.add_track_records(examples, ["seller_id"], prior_weight=1.0)
+    assert names == ["track_all", "track_seller_id"]
+    got = {r.order_id: (r.track_all, r.track_seller_id) for r in found.collect()}
+    assert got == {"a": (0, 0), "0": (0, 0), "b": (0, 0), "c": (1, 1), "d": (0.5, 0.5), "e": (0.75, 0.75)}
 
 
 def test_delivery_days_regression_beats_median(spark, folder):

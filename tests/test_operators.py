@@ -16,7 +16,7 @@ from marketlens.operators.quantiles import exact_quantiles
 from marketlens.operators.tiles import add_tiles
 from marketlens.plans import approx, graph_jobs
 from marketlens.session import fresh_dir
-from marketlens.sources.catalog import committed_versions, latest_version, publish_tables
+from marketlens.sources.catalog import publish_tables, run_sql
 from marketlens.sources.csv import export_csv, read_csv, read_export
 from marketlens.streaming import jobs
 from tests.helpers import line, order, table
@@ -36,7 +36,7 @@ def test_csv_round_trip_keeps_text(spark):
     reviews = table(spark, "order_reviews", [(f"r{i}", f"o{i}", 5, None, t, "2022-01-01 00:00:00", "2022-01-02 00:00:00") for i, t in enumerate(texts)])
     out = fresh_dir(spark, "test_csv")
     export_csv(reviews, out, "reviews", single_file=True)
-    path = latest_version(spark, f"{out}/reviews")
+    path = f"{out}/reviews"
     local = path.replace("file:", "", 1)
     part = next(f for f in sorted(os.listdir(local)) if f.startswith("part-"))
     with open(os.path.join(local, part), newline="", encoding="utf-8") as fh:
@@ -49,13 +49,13 @@ def test_csv_round_trip_keeps_text(spark):
     assert faithful["r4"] is None and faithful["r5"] is None and faithful["r6"] is None
 
 
-def test_export_replaces_by_new_committed_version(spark):
+def test_export_replaces_the_earlier_one(spark):
     out = fresh_dir(spark, "test_export")
     df = spark.range(3)
     export_csv(df, out, "x")
     export_csv(df.where("id > 0"), out, "x")
-    assert len(committed_versions(spark, f"{out}/x")) == 2
-    assert read_export(spark, out, "x").count() == 2
+    assert sorted(r.id for r in read_export(spark, out, "x").collect()) == [1, 2]
+    assert sorted(r.id for r in spark.read.csv(f"{out}/x", header=True).collect()) == ["1", "2"]
 
 
 def test_publish_twice_binds_newest(spark):
@@ -64,6 +64,13 @@ def test_publish_twice_binds_newest(spark):
     counts = publish_tables(spark, {"t_demo": spark.range(2)}, root).collect()
     assert [tuple(r) for r in counts] == [("t_demo", 2)]
     assert spark.table("t_demo").count() == 2
+    assert run_sql(spark.newSession(), "SELECT max(id) AS top FROM t_demo").first().top == 1
+
+
+def test_a_published_table_stands_before_a_loaded_one(spark):
+    spark.range(9).createOrReplaceTempView("t_loaded")
+    publish_tables(spark, {"t_loaded": spark.range(3)}, fresh_dir(spark, "test_publish")).collect()
+    assert spark.table("t_loaded").count() == 3
 
 
 def test_current_state_merge_is_idempotent_and_order_free(spark):
