@@ -166,7 +166,7 @@ def _train_and_score(examples: DataFrame, numeric: list[str], estimator, keys: l
                      regression: bool = False, track: list[str] | None = None) -> DataFrame:
     examples = _fill(examples, numeric)
     if track:
-        examples, extra = add_track_records(examples, track)
+        examples, extra = add_track_records(examples.cache(), track)
         numeric = numeric + extra
     examples = examples.cache()
     train = examples.where(~is_holdout())
