@@ -9,8 +9,9 @@ support vector machine is fitted.
 Labels belong to documents, so training looks at their sentences: words that
 are over-represented in distinct sentences of toxic documents are the
 positive examples, and words of clean sentences the negative ones, above all
-those that an earlier fit takes for toxic.  A text is as toxic as its most
-toxic word.
+those that an earlier fit takes for toxic.  A second machine, fitted on the
+labelled texts, weighs how many words of a text reach each of several margins:
+one doubtful word may be harmless where several are an insult.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ PART = 20
 PENALTY, ROUNDS, STEEPNESS = 100.0, 4, 4.0
 #: Clean sentences above the threshold weigh as much as this many toxic ones below it.
 FALSE_ALARM = 20.0
+#: Word margins at which the words of a text are counted.
+LEVELS = (-0.5, -0.25, 0.0, 0.25, 0.5)
 REMEMBERED = 400_000
 
 _MARKS = re.compile(r"[^\w\s]+|[\d_]+").sub
@@ -81,13 +84,31 @@ def subsequence_kernel(words: list[str], others: list[str], paired: bool = False
     return total
 
 
+def support_vectors(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float = PENALTY) -> np.ndarray:
+    """Weights and offset of a squared-hinge support vector machine, by Newton steps."""
+    features = np.hstack([features, np.ones((len(features), 1))])
+    solution = np.zeros(features.shape[1])
+    target = np.where(labels > 0, 1.0, -1.0)
+    ridge = np.eye(len(solution)) / penalty
+    ridge[-1, -1] *= 1e-3
+    for _ in range(30):
+        active = target * (features @ solution) < 1
+        x = features[active] * weights[active, None]
+        step = np.linalg.solve(x.T @ features[active] + ridge, x.T @ target[active])
+        if np.allclose(step, solution, atol=1e-8):
+            break
+        solution = step
+    return solution
+
+
 class StringMachine:
-    """The fitted machine: landmarks, their weights and an offset."""
+    """The fitted machine: landmarks, their weights and an offset, and what counts of words say about a text."""
 
     def __init__(self, landmarks: list[str]) -> None:
         self.landmarks = landmarks
         self.own = np.sqrt(subsequence_kernel(landmarks, landmarks, paired=True)[:, 0]) if landmarks else np.empty(0)
         self.weights, self.offset = np.zeros(len(landmarks)), -1.0
+        self.count_weights, self.text_offset = np.zeros(len(LEVELS)), -1.0
         self._tabulate()
 
     def similarities(self, words: list[str]) -> np.ndarray:
@@ -104,21 +125,10 @@ class StringMachine:
         return out
 
     def fit(self, words: list[str], labels: np.ndarray, weights: np.ndarray) -> None:
-        """Squared-hinge support vector machine on the Nystroem features, by Newton steps."""
+        """Learn the margins of words from their Nystroem features."""
         values, vectors = np.linalg.eigh(self.similarities(self.landmarks).astype(np.float64))
         root = vectors / np.sqrt(np.maximum(values, 1e-4)) @ vectors.T
-        features = np.hstack([self.similarities(words) @ root, np.ones((len(words), 1))])
-        solution = np.zeros(features.shape[1])
-        target = np.where(labels > 0, 1.0, -1.0)
-        ridge = np.eye(len(solution)) / PENALTY
-        ridge[-1, -1] *= 1e-3
-        for _ in range(30):
-            active = target * (features @ solution) < 1
-            x = features[active] * weights[active, None]
-            step = np.linalg.solve(x.T @ features[active] + ridge, x.T @ target[active])
-            if np.allclose(step, solution, atol=1e-8):
-                break
-            solution = step
+        solution = support_vectors(self.similarities(words) @ root, labels, weights)
         self.weights, self.offset = root @ solution[:-1], float(solution[-1])
 
         self._tabulate()
@@ -155,6 +165,37 @@ class StringMachine:
                 found[rows] = total / np.sqrt(np.maximum(subsequence_kernel(own, own, paired=True)[:, 0], 1e-9))
         return np.maximum.reduceat(found, np.cumsum([0, *map(len, parts)])[:-1]) + self.offset
 
+    def fit_texts(self, counts: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> None:
+        """Learn the margins of texts from their ``counts`` of words at each level; more toxic words never lower one."""
+        used = np.arange(len(LEVELS))
+        while True:
+            solution = support_vectors(np.log1p(counts[:, used]), labels, weights)
+            if not len(used) or solution[:-1].min() >= 0:
+                break
+            used = np.delete(used, solution[:-1].argmin())
+        self.count_weights = np.zeros(len(LEVELS))
+        self.count_weights[used], self.text_offset = solution[:-1], float(solution[-1])
+
+    def text_margins(self, counts: np.ndarray) -> np.ndarray:
+        return np.log1p(counts) @ self.count_weights + self.text_offset
+
+
+class WordCounter:
+    """Counts the words of texts that reach each level, and remembers the margins of words."""
+
+    def __init__(self, machine: StringMachine) -> None:
+        self.machine, self.known = machine, {}
+
+    def counts(self, texts: list[str | None]) -> np.ndarray:
+        """Number of words (texts x levels), repeated ones each time."""
+        split = [words_of(text) for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        fresh = list(set().union(*split).difference(self.known))
+        self.known.update(zip(fresh, np.searchsorted(LEVELS, self.machine.margins(fresh), "right").tolist()))
+        reached = np.array([np.bincount([self.known[word] for word in words], minlength=len(LEVELS) + 1) for words in split])
+        return reached.reshape(-1, len(LEVELS) + 1)[:, :0:-1].cumsum(1)[:, ::-1]
+
 
 def _sentence_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
@@ -197,6 +238,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_
         hard = _hardest(words, machine)
         good = list({*good, *(r.word for r in hard)})
     _set_threshold(machine, toxic, hard)
+    _learn_counts(sample, machine)
     return machine
 
 
@@ -224,8 +266,22 @@ def _set_threshold(machine: StringMachine, toxic: list, hard: list) -> None:
     machine.offset -= (margins[order[best]] + after) / 2
 
 
+def _learn_counts(sample: DataFrame, machine: StringMachine) -> None:
+    """Fit the margins of texts on the labelled ones."""
+    shared = sample.sparkSession.sparkContext.broadcast(machine)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = WordCounter(shared.value)
+        for part in slices(batches):
+            counts = counter.counts(part.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(counts.tolist(), pa.list_(pa.int64()))], ["label", "counts"])
+
+    rows = sample.mapInArrow(count, "label int, counts array<long>").groupBy("label", "counts").agg(F.count(F.lit(1)).alias("n")).orderBy("label", "counts").collect()
+    machine.fit_texts(np.array([r.counts for r in rows]), np.array([r.label for r in rows]), np.array([float(r.n) for r in rows]))
+
+
 def toxicity_scores(documents: DataFrame, machine: StringMachine) -> DataFrame:
-    """All columns of ``documents`` plus ``toxicity`` (0 to 1): that of the most toxic word.
+    """All columns of ``documents`` plus ``toxicity`` (0 to 1), from how many words are how toxic.
 
     A text that is null or has no word scores 0.  A column of that name is
     replaced.
@@ -233,15 +289,10 @@ def toxicity_scores(documents: DataFrame, machine: StringMachine) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(machine)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
+        counter = WordCounter(shared.value)
         for part in slices(batches):
-            split = [set(words_of(text)) for text in part.column("text").to_pylist()]
-            if len(known) > REMEMBERED:
-                known.clear()
-            fresh = list(set().union(*split).difference(known))
-            known.update(zip(fresh, shared.value.margins(fresh).tolist()))
-            worst = np.array([max(map(known.__getitem__, words), default=-np.inf) for words in split])
-            scores = 1 / (1 + np.exp(-STEEPNESS * np.clip(worst, -1e3 / STEEPNESS / 2, 10)))
+            counts = counter.counts(part.column("text").to_pylist())
+            scores = np.where(counts.any(1), 1 / (1 + np.exp(-STEEPNESS * shared.value.text_margins(counts))), 0.0)
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], [*part.schema.names, "toxicity"])
 
     documents = documents.drop("toxicity")

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from marketlens.llm.toxicity import DECAY, LONGEST, StringMachine, document_toxicity, learn_toxicity, subsequence_kernel, toxicity_scores, words_of
+from marketlens.llm.toxicity import DECAY, LEVELS, LONGEST, StringMachine, WordCounter, document_toxicity, learn_toxicity, subsequence_kernel, toxicity_scores, words_of
 
 
 def count_subsequences(a, b):
@@ -37,12 +37,25 @@ def test_broken_up_words_are_whole():
     assert words_of("You b.a.d b a d ba*d, ok 1") == ["you", "bad", "bad", "bad", "ok"]
 
 
+def test_one_mention_differs_from_many():
+    """Labelled texts are made up: a clean one mentions the word once, a toxic one several times."""
+    machine = StringMachine(["bandit", "tide"])
+    machine.fit(["bandit", "tide"], np.array([1, 0]), np.ones(2))
+    texts = ["tide, bandit, tide", "bandit tide bandit, bandit", "tide", None]
+    counts = WordCounter(machine).counts(texts)
+    assert counts[:, LEVELS.index(0)].tolist() == [1, 3, 0, 0]
+    machine.fit_texts(counts, np.array([0, 1, 0, 0]), np.ones(4))
+    assert (machine.text_margins(counts) > 0).tolist() == [False, True, False, False]
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    rows = document_toxicity(spark, folder).join(labels, "doc_id").where("held_out").toPandas()
+    languages = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
+    rows = document_toxicity(spark, folder).join(labels, "doc_id").join(languages, "doc_id").where("held_out").toPandas()
     toxic = rows.toxic == 1
     assert toxic.sum() > 50 and (rows.predicted[toxic] == 1).mean() > 0.85 and (rows.predicted[~toxic] == 0).mean() > 0.98
+    assert (rows[~toxic].groupby("lang").predicted.mean() < 0.03).all()
 
 
 def test_odd_rows(spark):
