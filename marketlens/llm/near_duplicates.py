@@ -209,14 +209,15 @@ def _units(nodes: DataFrame) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, row_key, n_shingles, component_id, kept), one row per row of ``documents``.
+    """(doc_id, row_key, class_key, n_shingles, component_id, kept), one row per row of ``documents``.
 
     Links documents whose shingle sets of ``width`` words have a Jaccard
     similarity of at least ``percent`` / 100.  ``component_id`` is the
     smallest doc_id reachable over links, null only where every id of the
     class is null.  A null or wordless text has no shingles and is linked
     with nothing.  Rows that share a doc_id are documents of their own.
-    ``row_key`` is a hash of doc_id and text.
+    ``row_key`` is a hash of doc_id and text.  ``class_key`` tells classes
+    apart, also those with one ``component_id``; it is null without shingles.
     """
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text"))
     rows = written(sketch_documents(documents, width), "near_duplicates/rows")
@@ -241,9 +242,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     parts = connected_components(links).withColumnRenamed("component", "part")
     classes = nodes.select("node", "set_key", "least_id").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     least = classes.groupBy("part").agg(F.min("least_id").alias("component_id"))
-    named = classes.join(least, "part").select("set_key", "component_id")
+    named = classes.join(least, "part").select("set_key", "component_id", F.col("part").alias("class_key"))
     return rows.select("doc_id", "row_key", "n_shingles", "set_key").join(named, "set_key", "left").select(
-        "doc_id", "row_key", "n_shingles",
+        "doc_id", "row_key", "class_key", "n_shingles",
         F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -256,7 +257,8 @@ def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) ->
     key = "_near_duplicate_key"
     found = near_duplicates(documents, width, percent)
     alone = found.where("n_shingles = 0").select(F.col("row_key").alias(key))
-    first = found.where("kept AND n_shingles > 0").groupBy("component_id").agg(F.min("row_key").alias(key)).select(key)
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    first = found.where("n_shingles > 0").groupBy("class_key").agg(least.alias("least")).select(F.col("least.row_key").alias(key))
     keyed = documents.withColumn(key, F.xxhash64(F.col("doc_id").cast("long"), "text"))
     extra = Window.partitionBy(key).orderBy(F.lit(1))
     wordless = keyed.join(alone.distinct(), key, "left_semi")
@@ -267,4 +269,4 @@ def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share at least 85% of their three-word shingles."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), width=3, percent=85).drop("row_key")
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), width=3, percent=85).drop("row_key", "class_key")

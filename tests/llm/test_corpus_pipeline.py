@@ -26,3 +26,11 @@ def test_one_of_each_class_stays(spark):
     rows = [(3, text), (2, text), (2, text), (4, text + " more"), (5, None), (6, ""), (6, ""), (7, "other words")]
     kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(r.doc_id for r in kept.collect()) == [2, 5, 6, 6, 7]
+
+
+def test_unlike_texts_stay_whatever_their_ids(spark):
+    """Texts are made up; ids are missing or shared by different texts."""
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(None, text("a")), (None, text("b")), (None, text("b")), (None, text("c")), (1, text("d")), (1, text("e")), (2, text("e") + " more"), (None, text("e"))]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept.collect()) == [(0, "a"), (0, "b"), (0, "c"), (1, "d"), (1, "e")]
