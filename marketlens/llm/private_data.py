@@ -32,9 +32,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}").finditer
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+").finditer
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]").finditer
 _NO_DIGITS = re.compile(r"[^0-9]+").sub
-#: Where an identifier-like string may be: three digits in a row or an at sign.
-_HINT = re.compile(r"[0-9]{3}|@").search
-_LONGEST = 64
+#: Where an identifier-like string may be: an at sign, or digits, also in groups with spaces, brackets, hyphens or a dot between them.
+_HINT = re.compile(r"@|[0-9]++(?:(?:\.|[\x20\xa0()-]{1,3}+)[0-9]++)*+").search
+_THREE_DIGITS = re.compile(r"[0-9]{3}").search
+#: Digits that groups of one or two need together, as many as a short phone number has.
+_GROUPED_DIGITS = 7
 
 Span = tuple[int, int, str]
 
@@ -69,23 +71,29 @@ def known_formats(text: str) -> list[Span]:
 
 
 def identifier_like(text: str, known: list[Span]) -> list[tuple[int, int]]:
-    """Strings between white space that hold three digits in a row or an at sign, outside known spans."""
-    found, at, later = [], 0, iter(sorted(known))
-    span = next(later, None)
-    while match := _HINT(text, at):
-        start = end = match.start()
-        while start > at and not text[start - 1].isspace():
-            start -= 1
-        while end < len(text) and not text[end].isspace():
-            end += 1
-        at = end
-        while span and span[1] <= start:
-            span = next(later, None)
-        own = text[start:end]
-        left = len(own) - len(own.lstrip("([{<\"'"))
-        start, end = start + left, start + len(own.rstrip(")]}>\"'.,;:!?"))
-        if 5 <= end - start <= _LONGEST and not (span and span[0] < end):
-            found.append((start, end))
+    """Strings that hold an at sign, three digits in a row or many in groups, outside known spans.
+
+    They reach from white space to white space; neighbouring groups of digits are one string.
+    """
+    found, done, at = [], 0, 0
+    for known_start, known_end in [*((a, b) for a, b, _ in sorted(known)), (len(text), len(text))]:
+        while at < known_start and (match := _HINT(text, at, known_start)):
+            start, end = match.span()
+            at = end
+            if match[0] != "@" and not _THREE_DIGITS(match[0]) and len(_NO_DIGITS("", match[0])) < _GROUPED_DIGITS:
+                continue
+            while start > done and not text[start - 1].isspace():
+                start -= 1
+            while end < len(text) and not text[end].isspace():
+                end += 1
+            at = done = end
+            own = text[start:end]
+            first, last = start + len(own) - len(own.lstrip("([{<\"'")), start + len(own.rstrip(")]}>\"'.,;:!?"))
+            if first > start and text[first - 1] == "(" and ")" in text[first:last]:
+                first -= 1
+            if last - first >= 5 and not any(a < last and first < b for a, b, _ in known):
+                found.append((first, last))
+        at = max(at, known_end)
     return found
 
 
@@ -108,7 +116,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in part.column("text").to_pylist():
             text = text or ""
             known = known_formats(text)
-            near = [*known, *((a, b, None) for a, b in identifier_like(text, known))] if _HINT(text) or known else []
+            near = [*known, *((a, b, None) for a, b in identifier_like(text, known))]
             spans.append([{"start": a, "end": b, "kind": kind} for a, b, kind in known])
             strings.append([{"start": a, "end": b, "kind": kind, "value": text[a:b].lower(), "patterns": contexts(text, a, b)} for a, b, kind in near])
         yield pa.RecordBatch.from_arrays(

@@ -3,7 +3,7 @@
 import random
 import re
 
-from marketlens.llm.private_data import find_private_data, known_formats, passes_luhn, redact
+from marketlens.llm.private_data import find_private_data, identifier_like, known_formats, passes_luhn, redact
 
 
 def plain_search(text):
@@ -45,6 +45,22 @@ def test_context_reveals_identifiers_and_redaction(spark):
     assert texts[100] == "other words, call desk <phone> today" and texts[None] == "<email>" and texts[102] is None
 
 
+def test_identifiers_in_groups_are_one_string():
+    """Numbers are made up."""
+    found = lambda text: [text[a:b] for a, b in identifier_like(text, known_formats(text))]
+    assert found("desk 202 555 0101, or (202) 555-0102.") == ["202 555 0101", "(202) 555-0102"]
+    assert found("card 4111 1111 1111 1112 and 06 12 34 56 78 at 10-12") == ["4111 1111 1111 1112", "06 12 34 56 78"]
+    assert found("host 10.0.0.1 12345 in 2024. 15 came (55501)") == ["12345", "55501"]
+    assert found("key " + "k123" * 50) == ["k123" * 50]
+
+
+def test_context_reveals_grouped_numbers(spark):
+    """Numbers are made up."""
+    rows = [(i, f"some words then call desk +1 202 555 01{i:02d} today ok") for i in range(40)] + [(100, "please call desk 202 555 0101 today")]
+    texts = {r.doc_id: r.text for r in redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert texts[100] == "please call desk <phone> today"
+
+
 def test_empty_table(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert find_private_data(documents).collect() == [] and redact(documents).collect() == []
