@@ -24,7 +24,7 @@ from marketlens.session import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone")
 #: A pattern is trusted with this many distinct known strings and this share of known ones among all.
-SUPPORT, TRUST, ROUNDS = 5, 0.9, 3
+SUPPORT, TRUST = 5, 0.9
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+").match
@@ -126,12 +126,15 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def trusted_patterns(strings: DataFrame) -> DataFrame:
-    """(pattern, kind) found trustworthy, from (pattern, value, kind) where kind is null if unknown."""
+    """(pattern, kind) found trustworthy, from (pattern, value, kind) where kind is null if unknown.
+
+    Known strings and trusted patterns only grow, so this ends when a round adds no pattern.
+    """
     edges = strings.groupBy("pattern", "value").agg(F.min("kind").alias("kind")).checkpoint(eager=True)
     sizes = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("n"))
-    known = edges.where("kind IS NOT NULL").select("value", "kind").distinct()
+    known = seeds = edges.where("kind IS NOT NULL").select("value", "kind").distinct()
     before = -1
-    for _ in range(ROUNDS):
+    while True:
         trusted = (
             edges.select("pattern", "value").join(known, "value").groupBy("pattern", "kind").agg(F.countDistinct("value").alias("hits"))
             .where(F.col("hits") >= SUPPORT).join(sizes, "pattern").where(F.col("hits") >= TRUST * F.col("n")).select("pattern", "kind")
@@ -139,7 +142,7 @@ def trusted_patterns(strings: DataFrame) -> DataFrame:
         if (now := trusted.count()) in (0, before):
             break
         before = now
-        known = known.union(edges.join(trusted.withColumnRenamed("kind", "found"), "pattern").select("value", "found")).distinct()
+        known = seeds.union(edges.join(trusted.withColumnRenamed("kind", "found"), "pattern").select("value", "found")).distinct()
     return trusted
 
 

@@ -3,7 +3,7 @@
 import random
 import re
 
-from marketlens.llm.private_data import find_private_data, identifier_like, known_formats, passes_luhn, redact
+from marketlens.llm.private_data import find_private_data, identifier_like, known_formats, passes_luhn, redact, trusted_patterns
 
 
 def plain_search(text):
@@ -61,6 +61,13 @@ def test_context_reveals_grouped_numbers(spark):
     assert texts[100] == "please call desk <phone> today"
 
 
+def test_trust_spreads_to_the_end_of_a_chain(spark):
+    """Made-up strings: each pattern is trusted once the one before it has revealed a string of both."""
+    rows = [("0", "seed8", "phone")] + [(str(k), f"seed{i}", "phone") for k in range(6) for i in range(8)]
+    rows += [(str(k), f"new{i}", None) for k in range(6) for i in (k - 1, k) if i >= 0]
+    assert sorted(r.pattern for r in trusted_patterns(spark.createDataFrame(rows, "pattern string, value string, kind string")).collect()) == list("012345")
+
+
 def test_empty_table(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert find_private_data(documents).collect() == [] and redact(documents).collect() == []
