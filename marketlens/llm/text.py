@@ -7,6 +7,7 @@ words of a slice with a few array operations instead of a loop over words.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -95,9 +96,12 @@ def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((prefix[ends] - prefix[starts]) * down[starts])
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the index of each text's first word."""
-    inside = ~SPACE[data]
+def words(data: np.ndarray, bounds: np.ndarray, outside: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the index of each text's first word.
+
+    ``outside`` tells for every byte value whether it separates words.
+    """
+    inside = ~outside[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     before = np.ones(len(data) + 1, bool)
@@ -115,6 +119,42 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return span_hashes(prefix_hashes(LOWER[data]), starts, ends), first
 
 
+def crc32_table() -> np.ndarray:
+    """Checksum steps of all byte values for the usual reflected polynomial."""
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = np.where(table & 1, (table >> 1) ^ np.uint32(0xEDB88320), table >> 1).astype(np.uint32)
+    return table
+
+
+_CRC32 = crc32_table()
+#: Longer spans are finished one by one.
+_CRC32_TOGETHER = 64
+
+
+def span_checksums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+    """The unsigned crc32 of every span's bytes, or of ``before``'s bytes followed by them if their checksums are given.
+
+    All spans advance together by one byte a step, the longest first, so each
+    step works on one leading part of the arrays.
+    """
+    sizes = np.minimum(ends - starts, _CRC32_TOGETHER + 1).astype(np.uint8)
+    order = np.argsort(~sizes, kind="stable")
+    at = starts[order]
+    state = np.full(len(at), 0xFFFFFFFF, np.uint32) if before is None else ~before[order].astype(np.uint32)
+    longer = len(at) - np.cumsum(np.bincount(sizes, minlength=_CRC32_TOGETHER + 2))
+    for step in range(_CRC32_TOGETHER):
+        if not (n := longer[step]):
+            break
+        own = state[:n]
+        state[:n] = _CRC32[(own ^ data[at[:n] + step]) & np.uint32(255)] ^ (own >> np.uint32(8))
+    out = np.empty(len(at), np.uint32)
+    out[order] = ~state
+    for k in order[: longer[_CRC32_TOGETHER]]:
+        out[k] = zlib.crc32(data[starts[k] + _CRC32_TOGETHER : ends[k]], int(out[k]))
+    return out
+
+
 def shingles(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``width`` words in order, and each text's first run.
 
