@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.text import slices
+from marketlens.llm.text import slices, text_bytes
 from marketlens.session import fresh_dir
 
 MAGIC = b"PFB1"
@@ -40,16 +40,18 @@ PACKED_SHARE = 0.9
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 NULL_ID = -(1 << 63)
-#: Words, and parts of words, that a task remembers before it starts afresh.
+#: Parts of words that a task remembers before it starts afresh.
 REMEMBERED = 700_000
+#: Bytes of text that become one payload; a longer text has its own.
+SLICE_BYTES = 4 << 20
 
 
 def pack_ids(doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
     """One payload from documents and their ids laid end to end."""
     blocks = -(-len(ids) // BLOCK)
-    full = np.resize(ids[-1:], blocks * BLOCK) if len(ids) else np.empty(0, np.uint32)
+    full = np.full(blocks * BLOCK, ids[-1] if len(ids) else 0, "<u4")
     full[: len(ids)] = ids
-    full = full.reshape(blocks, BLOCK).astype("<u4")
+    full = full.reshape(blocks, BLOCK)
     least = full.min(1) if blocks else np.empty(0, "<u4")
     rest = full - least[:, None]
     usual = np.sort(rest, axis=1)[:, int(PACKED_SHARE * BLOCK)] if blocks else least
@@ -97,18 +99,40 @@ def unpack_ids(payload: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return doc_ids, counts, ids[:total]
 
 
-#: A letter before an ASCII mark or digit other than a space always ends a token.
-_CUT = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-įı-ɏ])(?=[!-@\[-`{-~])")
-#: Stands between the words that are encoded together; no text gets a token of its own from it by chance.
+#: Stands between the parts that are encoded together; no text gets a token of its own from it by chance.
 _MARK = "\x01"
+#: Bytes that separate words: line feed and space.  Marks and digits are the other ASCII characters that aren't letters.
+_GAP = np.isin(np.arange(256), [10, 32])
+_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+_MARK_OR_DIGIT = np.array([32 < b < 127 and not chr(b).isalpha() for b in range(256)])
+
+
+def word_parts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the parts of words start, and the index of each text's first part.
+
+    A part ends with its word, or where an ASCII mark or digit follows a Latin
+    letter (A to z, and À to ɏ but for ×, ÷ and İ), which always ends a token.
+    """
+    inside = ~_GAP[data]
+    pair = np.zeros(len(data), np.uint16)
+    pair[1:] = (data[:-1].astype(np.uint16) << 8) | data[1:]
+    letter = _LETTER[data] | ((pair >= 0xC380) & (pair <= 0xC98F) & ~np.isin(pair, [0xC397, 0xC3B7, 0xC4B0]))
+    begins = np.ones(len(data) + 1, bool)
+    begins[1:-1] = ~inside[:-1] | (letter[:-1] & _MARK_OR_DIGIT[data[1:]])
+    begins[bounds] = True
+    starts = np.flatnonzero(inside & begins[:-1])
+    return starts, np.searchsorted(starts, bounds)
+
+
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+").fullmatch
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that lower-cases and whose tokens never cross white space.
+    """Encodes texts with a tokenizer that lower-cases, keeps to white space and marks the ends of words.
 
-    Texts are put together from the ids of their words, and words from those
-    of their parts.  Each distinct part goes through the tokenizers library
-    once, many of them in one call.
+    Texts are put together from the ids of the parts of their words.  Each
+    distinct part goes through the tokenizers library once, many of them in
+    one call.
     """
 
     def __init__(self, model: str) -> None:
@@ -117,33 +141,53 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
         self.mark = self._ids([_MARK])[0]
+        self.ends = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        self.ends[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_parts(self, parts: list[str]) -> None:
-        odd = [part for part in parts if _MARK in part]
-        self.parts.update((part, ids.tobytes()) for part, ids in zip(odd, self._ids(odd)))
-        plain = [part for part in parts if _MARK not in part]
-        for start in range(0, len(plain), 200):
-            group = plain[start : start + 200]
-            (ids,) = self._ids([f" {_MARK} ".join([*group, ""])])
-            ends = np.flatnonzero(ids == self.mark)
-            raw = ids.tobytes()
-            self.parts.update((part, raw[4 * first : 4 * end]) for part, first, end in zip(group, [0, *(ends[:-1] + 1).tolist()], ends.tolist()))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        for held in (self.known, self.parts):
-            if len(held) > REMEMBERED:
-                held.clear()
-        fresh = set().union(*split).difference(self.known)
-        cut = {word: _CUT.split(word.lower() if word.isascii() else word) for word in fresh}
-        self._encode_parts(list(set().union(*cut.values()).difference(self.parts)))
-        self.known.update((word, b"".join(map(self.parts.__getitem__, parts))) for word, parts in cut.items())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+    def _learn(self, parts: list[str]) -> None:
+        """Remember the ids of new parts, encoded many at a time.
+
+        Where letters alone end shows in their last token; other parts may
+        have several words, so a mark stands behind each.
+        """
+        letters = [part for part in parts if _LETTERS(part)]
+        others = [part for part in parts if not _LETTERS(part)] if len(letters) < len(parts) else []
+        odd = [part for part in others if _MARK in part]
+        self.known.update((part, ids.tobytes()) for part, ids in zip(odd, self._ids(odd)))
+        for kind, gap, skip in ((letters, " ", 0), ([part for part in others if _MARK not in part] if odd else others, f" {_MARK} ", 1)):
+            for start in range(0, len(kind), 200):
+                group = kind[start : start + 200]
+                (ids,) = self._ids([gap.join([*group, ""])])
+                ends = np.flatnonzero(ids == self.mark if skip else self.ends[ids]) + 1
+                raw = ids.tobytes()
+                self.known.update((part, raw[4 * first : 4 * (end - skip)]) for part, first, end in zip(group, [0, *ends.tolist()], ends.tolist()))
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts laid end to end, each with ``end_id`` behind it, and how many each text has.
+
+        The distinct parts of all texts become one table of ids, from which
+        the texts are put together by position.
+        """
+        data, bounds = text_bytes(texts)
+        starts, first = word_parts(data, bounds)
+        inside = ~_GAP[data]
+        offsets = np.append(np.cumsum(inside)[starts] - 1, np.count_nonzero(inside))
+        found = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[inside])).dictionary_encode()
+        parts = found.dictionary.to_pylist()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self._learn([part for part in parts if part not in self.known])
+        table = [*map(self.known.__getitem__, parts), np.uint32(end_id).tobytes()]
+        sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
+        order = np.insert(found.indices.to_numpy(), first[1:], len(parts))
+        own = sizes[order]
+        place = np.concatenate([[0], np.cumsum(own)])
+        ids = np.frombuffer(b"".join(table), "<u4")[np.repeat((np.cumsum(sizes) - sizes)[order] - place[:-1], own) + np.arange(place[-1])]
+        return ids, np.diff(place[first + np.arange(len(first))])
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -153,8 +197,8 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
     """Encode every whole text and write its ids plus ``end_id``, in ascending doc_id order, to a new folder.
 
     A null text counts as empty; null ids come first, and equal ids in order
-    of their texts.  Rows are dealt out by ranges of doc_id, so each task
-    writes one stretch of the order.
+    of a hash of their texts.  Rows are dealt out by ranges of that order, so each task
+    writes one stretch of it, also when many rows have no id.
     """
     with open(vocabulary, encoding="utf-8") as file:
         shared = documents.sparkSession.sparkContext.broadcast(file.read())
@@ -163,19 +207,17 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if vocabulary not in _ENCODERS:
             _ENCODERS[vocabulary] = WordEncoder(shared.value)
-        end, stretch, first = np.uint32(end_id).tobytes(), TaskContext.get().partitionId(), 0
-        for part in slices(batches):
-            encoded = [ids + end for ids in _ENCODERS[vocabulary].encode([text or "" for text in part.column("text").to_pylist()])]
-            counts = np.array([len(ids) // 4 for ids in encoded])
-            keys = part.column("doc_id").fill_null(NULL_ID).to_numpy()
-            payload = pack_ids(keys, counts, np.frombuffer(b"".join(encoded), "<u4"))
-            total = int(counts.sum())
-            yield pa.RecordBatch.from_pydict({"stretch": [stretch], "first_id": [first], "n_ids": [total], "payload": [payload]})
-            first += total
-
+        stretch, first = TaskContext.get().partitionId(), 0
+        for part in slices(batches, limit=SLICE_BYTES):
+            ids, counts = _ENCODERS[vocabulary].encode(part.column("text"), end_id)
+            payload = pack_ids(part.column("doc_id").fill_null(NULL_ID).to_numpy(), counts, ids)
+            yield pa.RecordBatch.from_pydict({"stretch": [stretch], "first_id": [first], "n_ids": [len(ids)], "payload": [payload]})
+            first += len(ids)
+
+    order = F.col("doc_id"), F.xxhash64("text")
     (
         documents.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        .repartitionByRange(*order).sortWithinPartitions(*order)
         .mapInArrow(run, "stretch long, first_id long, n_ids long, payload binary")
         .write.option("compression", "uncompressed").parquet(path)
     )
