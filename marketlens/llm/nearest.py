@@ -8,6 +8,8 @@ tables are merged and ranked by their exact inner product.
 
 Vectors are dealt out in blocks of bounded size, queries in chunks.  Every
 chunk meets every block, and each meeting hands on a query's best few only.
+Equal vectors cost one search, and only the smallest ids among them can be
+results.
 """
 
 from __future__ import annotations
@@ -20,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.tables import written
 from marketlens.llm.text import runs
 
-TABLES, PROJECTIONS, CELL, PROBES = 14, 12, 2.4, 400
+TABLES, CELL, PROBES = 14, 2.4, 140
 BLOCK_ROWS, CHUNK_QUERIES = 16_384, 8_192
 
 
@@ -57,44 +60,60 @@ class BucketTables:
 
     def __init__(self, vectors: np.ndarray) -> None:
         self.vectors = vectors
+        self.projections = max(4, round(np.log2(len(vectors))) - 2)  # more vectors, finer buckets
         norms = np.linalg.norm(vectors, axis=1)
         scaled = vectors / norms.max()
         lifted = np.hstack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(1), 0))[:, None]])
         rng = np.random.default_rng(7)
-        self.directions = rng.standard_normal((lifted.shape[1], TABLES * PROJECTIONS))
-        self.shifts = rng.random(TABLES * PROJECTIONS)
-        self.steps = rng.integers(1, 2**62, PROJECTIONS) * 2 + 1
-        codes = self._codes(np.floor(lifted @ self.directions / CELL + self.shifts).astype(np.int64).reshape(-1, TABLES, PROJECTIONS))
-        self.orders = [np.argsort(codes[:, t], kind="stable") for t in range(TABLES)]
-        self.sorted = [codes[order, t] for t, order in enumerate(self.orders)]
-        sets = probe_order(PROJECTIONS, PROBES)
-        self.template = np.zeros((len(sets), 2 * PROJECTIONS), np.int64)
+        self.directions = rng.standard_normal((lifted.shape[1], TABLES * self.projections))
+        self.shifts = rng.random(TABLES * self.projections)
+        self.steps = rng.integers(1, 2**62, self.projections) * 2 + 1
+        codes = self._codes(np.floor(lifted @ self.directions / CELL + self.shifts).astype(np.int64).reshape(-1, TABLES, self.projections))
+        self.buckets, self.members = zip(*(np.unique(codes[:, t], return_inverse=True) for t in range(TABLES)))
+        sets = probe_order(self.projections, PROBES)
+        self.template = np.zeros((len(sets), 2 * self.projections), np.int64)
         for i, ranks in enumerate(sets):
             self.template[i, list(ranks)] = 1
 
     def _codes(self, cells: np.ndarray) -> np.ndarray:
         return (cells * self.steps).sum(-1)
 
-    def search(self, queries: np.ndarray, wanted: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows and exact inner products of each query's candidates, all rows if too few are found."""
+    def candidates(self, queries: np.ndarray) -> np.ndarray:
+        """Which vectors (columns) lie in a bucket that a query (row) looks into."""
         unit = queries / np.linalg.norm(queries, axis=1)[:, None]
-        places = (unit @ self.directions[:-1] / CELL + self.shifts).reshape(-1, TABLES, PROJECTIONS)
+        places = (unit @ self.directions[:-1] / CELL + self.shifts).reshape(-1, TABLES, self.projections)
         cells = np.floor(places).astype(np.int64)
         inside = places - cells
         borders = np.concatenate([inside, 1 - inside], axis=2)
         order = np.argsort(borders, axis=2)
-        moves = np.where(order < PROJECTIONS, -1, 1) * self.steps[order % PROJECTIONS]
+        moves = np.where(order < self.projections, -1, 1) * self.steps[order % self.projections]
         codes = self._codes(cells)[:, :, None] + moves @ self.template.T
-        starts = np.stack([np.searchsorted(self.sorted[t], codes[:, t]) for t in range(TABLES)], axis=1)
-        ends = np.stack([np.searchsorted(self.sorted[t], codes[:, t], "right") for t in range(TABLES)], axis=1)
-        for q in range(len(queries)):
-            near = np.zeros(len(self.vectors), bool)
-            for t, probe in zip(*np.nonzero(ends[q] > starts[q])):
-                near[self.orders[t][starts[q, t, probe] : ends[q, t, probe]]] = True
-            rows = np.flatnonzero(near)
-            if len(rows) < wanted:
-                rows = np.arange(len(self.vectors))
-            yield rows, self.vectors[rows] @ queries[q]
+        near = np.zeros((len(queries), len(self.vectors)), bool)
+        for t, (buckets, members) in enumerate(zip(self.buckets, self.members)):
+            place = np.minimum(np.searchsorted(buckets, codes[:, t]), len(buckets) - 1)
+            query, probe = np.nonzero(buckets[place] == codes[:, t])
+            open_buckets = np.zeros((len(queries), len(buckets)), bool)
+            open_buckets[query, place[query, probe]] = True
+            near |= open_buckets[:, members]
+        return near
+
+    def search(self, queries: np.ndarray, wanted: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows and exact inner products of each query's best candidates, ties to the earlier row.
+
+        All rows are candidates if too few are found.  One matrix product
+        ranks them roughly; those that may be among the best are computed
+        again one by one, so that equal vectors have equal products.
+        """
+        near = self.candidates(queries)
+        near[near.sum(1) < wanted] = True
+        rough = np.where(near, queries @ self.vectors.T, -np.inf)
+        last = max(0, len(self.vectors) - wanted)
+        least = np.partition(rough, last, axis=1)[:, last]
+        for query, own, bound in zip(queries, rough, least - 1e-9 * np.maximum(1, np.abs(least))):
+            rows = np.flatnonzero(own >= bound)
+            scores = (self.vectors[rows] * query).sum(1)
+            best = np.lexsort((rows, -scores))[:wanted]
+            yield rows[best], scores[best]
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -106,21 +125,17 @@ def _search_batches(wanted: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in runs(batches, "unit"):
             asks = unit.column("asks").to_numpy()
-            ids, vectors = unit.column("vec_id").to_numpy(), _matrix(unit.column("vector"))
-            queries, query_ids, rows, row_ids = vectors[asks], ids[asks], vectors[~asks], ids[~asks]
+            ids, vectors = unit.column("id").to_numpy(), _matrix(unit.column("vector"))
+            order = np.flatnonzero(~asks)[np.argsort(ids[~asks], kind="stable")]
+            queries, query_keys, rows, row_ids = vectors[asks], ids[asks], vectors[order], ids[order]
             if not len(queries) or not len(rows):
                 continue
             tables = BucketTables(rows)
             for start in range(0, len(queries), 256):
-                out: list[list[np.ndarray]] = [[], [], []]
-                own = query_ids[start : start + 256]
-                for query, (found, scores) in zip(own, tables.search(queries[start : start + 256], wanted + 1)):
-                    other = row_ids[found] != query
-                    found, scores = row_ids[found[other]], scores[other]
-                    best = np.lexsort((found, -scores))[:wanted]
-                    for part, values in zip(out, (np.full(len(best), query), found[best], scores[best])):
-                        part.append(values)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in out], ["query_id", "vec_id", "score"])
+                found, scores = zip(*tables.search(queries[start : start + 256], wanted))
+                keys = np.repeat(query_keys[start : start + 256], [len(rows) for rows in found])
+                columns = [keys, row_ids[np.concatenate(found)], np.concatenate(scores)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["query", "vec_id", "score"])
 
     return run
 
@@ -140,20 +155,26 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, wanted: int = 20)
         return (
             df.select(F.col("vec_id").cast("long"), vector.alias("vector")).where("vec_id IS NOT NULL AND vector IS NOT NULL")
             .where(finite & F.exists("vector", lambda x: x != 0)).dropDuplicates(["vec_id", "vector"])
-            .withColumn("length", F.size("vector"))
         )
 
-    rows, asks = usable(vectors), usable(queries)
+    # Of equal vectors, a query's results are those with the smallest ids: one more than wanted, as it may be one itself.
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    rows = written(usable(vectors).withColumn("copy", copy).where(F.col("copy") <= wanted + 1).select(F.col("vec_id").alias("id"), "vector"), "nearest/rows")
+    asks = written(usable(queries).withColumnRenamed("vec_id", "query_id"), "nearest/queries")
+    searches = written(asks.select("vector").distinct().withColumn("id", F.monotonically_increasing_id()), "nearest/searches")
     n_blocks = max(1, -(-rows.count() // BLOCK_ROWS))
-    n_chunks = max(1, -(-asks.count() // CHUNK_QUERIES))
+    n_chunks = max(1, -(-searches.count() // CHUNK_QUERIES))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")).withColumn("chunk", every(n_chunks))
-    asks = asks.withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.lit(n_chunks)).cast("int")).withColumn("block", every(n_blocks))
-    unit = F.xxhash64("length", "block", "chunk").alias("unit")
-    met = rows.select(unit, F.lit(False).alias("asks"), "vec_id", "vector").unionByName(asks.select(unit, F.lit(True).alias("asks"), "vec_id", "vector"))
-    found = met.repartition("unit").sortWithinPartitions("unit").mapInArrow(_search_batches(wanted), "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= wanted).select("query_id", "rank", "vec_id", "score")
+    met = rows.select("id", "vector", F.lit(False).alias("asks"), own(n_blocks).alias("block"), every(n_chunks).alias("chunk")).unionByName(
+        searches.select("id", "vector", F.lit(True).alias("asks"), own(n_chunks).alias("chunk"), every(n_blocks).alias("block"))
+    ).select(F.xxhash64(F.size("vector"), "block", "chunk").alias("unit"), "asks", "id", "vector")
+    found = met.repartition("unit").sortWithinPartitions("unit").mapInArrow(_search_batches(wanted + 1), "id long, vec_id long, score double")
+    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        asks.join(searches, "vector").select("query_id", "id").join(found, "id").where("vec_id != query_id")
+        .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= wanted).select("query_id", "rank", "vec_id", "score")
+    )
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

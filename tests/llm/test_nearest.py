@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from marketlens.llm.nearest import nearest_neighbours
+from marketlens.llm.nearest import nearest_embeddings, nearest_neighbours
 
 
 def test_recall_and_order(spark):
@@ -26,6 +26,17 @@ def test_recall_and_order(spark):
     assert len(hits) == 150 and np.mean(hits) >= 0.9
 
 
+def test_recall_on_stored_vectors(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    stored = spark.read.parquet(f"{folder}/embeddings.parquet").where("embedding IS NOT NULL").toPandas()
+    vectors, ids = np.stack(stored.embedding).astype(float), stored.vec_id.to_numpy()
+    hits = []
+    for query, part in nearest_embeddings(spark, folder).toPandas().groupby("query_id"):
+        scores = np.where(ids == query, -np.inf, vectors @ vectors[ids == query][0])
+        hits.append(len(set(part.vec_id) & set(ids[np.lexsort((ids, -scores))[:20]])) / 20)
+    assert len(hits) == (ids % 20 == 0).sum() and np.mean(hits) >= 0.9
+
+
 def test_few_and_no_rows(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.5, 0.5])], "vec_id long, embedding array<double>")
     got = nearest_neighbours(df, df.where("vec_id = 0")).collect()
