@@ -148,11 +148,11 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     values, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts > 1
     place = np.cumsum(shared) - 1
-    row = np.repeat(np.arange(len(sets)), sizes)
-    pick = shared[column]
-    bits = np.zeros((len(sets), -(-max(1, int(shared.sum())) // 64) * 64), bool)
-    bits[row[pick], place[column[pick]]] = True
-    packed = np.packbits(bits, axis=1).view(np.uint64)
+    packed = np.zeros((len(sets), int(shared.sum()) // 64 + 1), np.uint64)
+    for own, columns in zip(packed, np.split(column, np.cumsum(sizes)[:-1])):
+        bits = np.zeros(64 * len(own), bool)
+        bits[place[columns[shared[columns]]]] = True
+        own[:] = np.packbits(bits).view(np.uint64)
     root = np.arange(len(sets))
     found = []
     for i in range(len(sets) - 1):
@@ -175,9 +175,11 @@ def _link_batches(width: int, percent: int):
             nodes, place = np.unique(unit.column("node").to_numpy(), return_index=True)
             if len(nodes) < 2:
                 continue
-            data, bounds = text_bytes(unit.column("text").take(pa.array(place)).combine_chunks())
-            values, first = shingles(*word_hashes(data, bounds), width)
-            for i, j in linked([np.unique(values[a:b]) for a, b in zip(first, first[1:])], percent):
+            sets = []
+            for part in slices(unit.select(["text"]).take(pa.array(place)).to_batches()):
+                values, first = shingles(*word_hashes(*text_bytes(part.column("text"))), width)
+                sets += [np.unique(values[a:b]) for a, b in zip(first, first[1:])]
+            for i, j in linked(sets, percent):
                 sources.append(nodes[i])
                 targets.append(nodes[j])
         yield pa.RecordBatch.from_arrays([pa.array(sources, pa.int64()), pa.array(targets, pa.int64())], ["src", "dst"])
