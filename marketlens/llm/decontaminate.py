@@ -135,21 +135,26 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     return found
 
 
+def _passages(index: ItemIndex, texts: pa.Array) -> list[tuple[int, int, float, int, int]]:
+    """(row, item, similarity, start, end) of the best window for each item found in each text."""
+    data, bounds = text_bytes(texts)
+    hashes, first = word_hashes(data, bounds)
+    values, starts = shingles(hashes, first, WIDTH)
+    known = index.all[np.minimum(np.searchsorted(index.all, values), len(index.all) - 1)] == values if len(index.all) else np.zeros(len(values), bool)
+    rows = []
+    spans = None
+    for d in np.unique(np.searchsorted(starts, np.flatnonzero(known), "right") - 1):
+        for item, at, length, similarity in index.matches(values[starts[d] : starts[d + 1]]):
+            spans = spans or words(data, bounds)
+            last = min(first[d] + at + length + WIDTH - 1, first[d + 1]) - 1
+            rows.append((d, index.item_ids[item], similarity, spans[0][first[d] + at] - bounds[d], spans[1][last] - bounds[d]))
+    return rows
+
+
 def _search(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
         for part in slices(batches):
-            data, bounds = text_bytes(part.column("text"))
-            hashes, first = word_hashes(data, bounds)
-            values, starts = shingles(hashes, first, WIDTH)
-            known = index.all[np.minimum(np.searchsorted(index.all, values), len(index.all) - 1)] == values if len(index.all) else np.zeros(len(values), bool)
-            rows = []
-            spans = None
-            for d in np.unique(np.searchsorted(starts, np.flatnonzero(known), "right") - 1):
-                for item, at, length, similarity in index.matches(values[starts[d] : starts[d + 1]]):
-                    spans = spans or words(data, bounds)
-                    last = min(first[d] + at + length + WIDTH - 1, first[d + 1]) - 1
-                    rows.append((d, index.item_ids[item], similarity, spans[0][first[d] + at] - bounds[d], spans[1][last] - bounds[d]))
+            rows = _passages(shared.value, part.column("text"))
             d, item, similarity, start, end = zip(*rows) if rows else [()] * 5
             place = pa.array(d, pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -161,9 +166,25 @@ def _search(shared):
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents`` in which no benchmark item is found, with all their columns."""
-    found = find_benchmark_passages(documents, benchmark).select("row_key").distinct()
-    return documents.join(found, F.xxhash64(documents["doc_id"], documents["text"]) == found["row_key"], "left_anti")
+    """The rows of ``documents`` in which no benchmark item is found, with all their columns.
+
+    Each pass over the benchmark lets the clean rows through where they are,
+    so no text is shuffled.
+    """
+    for ids, texts in _passes(benchmark):
+        shared = documents.sparkSession.sparkContext.broadcast(ItemIndex(ids, texts))
+        documents = documents.mapInArrow(_let_clean_through(shared), documents.schema)
+    return documents
+
+
+def _let_clean_through(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            clean = np.ones(part.num_rows, bool)
+            clean[[row for row, *_ in _passages(shared.value, part.column("text"))]] = False
+            yield part.filter(pa.array(clean))
+
+    return run
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
