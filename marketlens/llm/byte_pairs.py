@@ -100,13 +100,12 @@ def hash_strings(strings: list[bytes]) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes and decodes texts by the ranks of a vocabulary that holds every single byte."""
+    """Encodes texts by the ranks of a vocabulary that holds every single byte."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.hash = PerfectHash(list(ranks))
         self.slot_ids = [np.uint32(ranks[key]).tobytes() for key in self.hash.keys]
-        self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.unusual = re.compile(UNUSUAL).search
         self.split_plain = re.compile(PLAIN_PATTERN).findall
         self.split_any = regex.compile(PATTERN).findall
@@ -151,18 +150,36 @@ class Encoder:
             i = ends[i]
         return struct.pack(f"<{len(out)}I", *out)
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
+class Decoder:
+    """Gives back the bytes of ids from one array with the bytes of all tokens."""
 
-_ENCODERS: dict[str, Encoder] = {}
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.sizes = np.array([len(token) for token in tokens])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(self, column: pa.Array) -> pa.Array:
+        """The bytes of every row of ids, laid end to end behind one set of offsets."""
+        column = column.cast(pa.large_binary()).fill_null(b"")
+        bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+        ids = np.frombuffer(column.buffers()[2] or b"", "<u4")[bounds[0] // 4 : bounds[-1] // 4]
+        ends = np.concatenate([[0], np.cumsum(self.sizes[ids])])
+        found = self.bytes[np.repeat(self.starts[ids] - ends[:-1], self.sizes[ids]) + np.arange(ends[-1])]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(ends[(bounds - bounds[0]) // 4]), pa.py_buffer(found)])
+
+
+_MADE: dict[tuple[type, str], Encoder | Decoder] = {}
 
 
-def _encoder(key: str, shared) -> Encoder:
-    """One encoder for each Python worker and vocabulary."""
-    if key not in _ENCODERS:
-        _ENCODERS[key] = Encoder(shared.value)
-    return _ENCODERS[key]
+def _made(kind: type, path: str, shared) -> Encoder | Decoder:
+    """One encoder or decoder for each Python worker and vocabulary."""
+    if (kind, path) not in _MADE:
+        _MADE[kind, path] = kind(shared.value)
+    return _MADE[kind, path]
 
 
 def encode_documents(documents: DataFrame, rank_path: str) -> DataFrame:
@@ -174,7 +191,7 @@ def encode_documents(documents: DataFrame, rank_path: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(rank_path, shared)
+        encoder = _made(Encoder, rank_path, shared)
         for part in slices(batches):
             ids = encoder.encode([text or "" for text in part.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
@@ -187,10 +204,9 @@ def decode_documents(encoded: DataFrame, rank_path: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(rank_path, shared)
-        for part in slices(batches, "ids", 4 << 20):
-            decoded = [encoder.decode(ids or b"") for ids in part.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+        decoder = _made(Decoder, rank_path, shared)
+        for part in slices(batches, "ids"):
+            yield pa.RecordBatch.from_arrays([*part.columns, decoder.decode(part.column("ids")).cast(pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded binary")
 
