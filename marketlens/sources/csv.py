@@ -73,9 +73,16 @@ def infer_types(df: DataFrame) -> DataFrame:
     return df.select(out)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
-    """Read one CSV file or folder of part files faithfully (see the module notes)."""
-    text = spark.read.options(**READ_OPTIONS).csv(path)
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, tokens: Iterable[str] = MISSING_TOKENS, line_breaks: bool = True
+) -> DataFrame:
+    """Read one CSV file or folder of part files faithfully (see the module notes).
+
+    A file whose quoted values may hold line breaks is read by one task, since
+    only the text before a place tells whether it is inside quotes.  Without
+    such values, ``line_breaks=False`` lets many tasks share a large file.
+    """
+    text = spark.read.options(**READ_OPTIONS | {"multiLine": str(line_breaks).lower()}).csv(path)
     text = _null_tokens(text, tokens)
     if schema is None:
         return infer_types(text)
@@ -85,16 +92,23 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     )
 
 
-def csv_folder_load(spark: SparkSession, pattern: str, schemas: dict[str, T.StructType] | None = None) -> dict[str, DataFrame]:
+def csv_folder_load(
+    spark: SparkSession, pattern: str, schemas: dict[str, T.StructType] | None = None, one_line_tables: Iterable[str] = ()
+) -> dict[str, DataFrame]:
     """Load every CSV matching a glob, one table per file named by its base name.
 
     Two matches with one table name are an error.  Each table is also bound
-    as a temporary view under its name.
+    as a temporary view under its name.  Files of ``one_line_tables`` hold no
+    line breaks inside values, so many tasks share each of them.
     """
     from marketlens.schemas import RAW_SCHEMAS
 
     schemas = RAW_SCHEMAS if schemas is None else schemas
-    tables = {name: read_csv(spark, path, schemas.get(name)) for name, path in name_files(list_paths(spark, pattern)).items()}
+    whole_lines = set(one_line_tables)
+    tables = {
+        name: read_csv(spark, path, schemas.get(name), line_breaks=name not in whole_lines)
+        for name, path in name_files(list_paths(spark, pattern)).items()
+    }
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return tables
