@@ -1,13 +1,9 @@
 """Exact, linearly interpolated quantiles without a single-task merge.
 
 Spark's exact ``percentile`` and ``median`` aggregates merge a map of every
-distinct value in one final task.  Here each column becomes a frequency table
-of its distinct values (combined inside each task before the shuffle), the
-table is range-partitioned and sorted, and the cumulative count of every
-value follows from its running count inside its sorted partition plus a small
-table of per-partition totals.  Only the one or two values whose rank range
-holds the wanted position are kept, so the result is one row however large
-the input is.
+distinct value in one final task.  Here the one or two values around each
+quantile are found by counting (``operators/selection.py``), so nothing is
+sorted and no task holds all distinct values.
 
 The interpolation is the one ``percentile`` uses: with ``n`` values the
 position is ``(n - 1) * q`` (0-based), and a fractional position blends the
@@ -16,93 +12,38 @@ two neighbouring values by its distance to each.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.selection import rows_at
 from marketlens.session import checkpoint_root
 
-_ID_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
-
-
-def value_ranks(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(_key, _value, _start, _end, _total): each distinct non-NULL value's 0-based rank range.
-
-    ``_start`` is the rank of the value's first copy and ``_end`` one past
-    its last; ``_total`` is the column's count of non-NULL values.  The sorted
-    frequency table is checkpointed to the session's shared checkpoint folder
-    so its partition layout is fixed before it is read twice.
-    """
-    checkpoint_root(df.sparkSession)
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_key"), F.col(c).cast("double").alias("_value")) for c in cols]))
-    counts = (
-        df.select(pairs.alias("_kv"))
-        .select("_kv._key", "_kv._value")
-        .where(F.col("_value").isNotNull())
-        .groupBy("_key", "_value")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    sorted_counts = (
-        counts.orderBy("_key", "_value")
-        .withColumn("_part", F.shiftright(F.monotonically_increasing_id(), _ID_SHIFT))
-        .checkpoint(eager=True)
-    )
-    # One row per (sort partition, column): bounded by partitions times columns.
-    per_part = sorted_counts.groupBy("_part", "_key").agg(F.sum("_n").alias("_part_n"))
-    earlier = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        "_part",
-        "_key",
-        F.coalesce(F.sum("_part_n").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_part_n").over(Window.partitionBy("_key")).alias("_total"),
-    )
-    running = F.sum("_n").over(
-        Window.partitionBy("_part", "_key").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return (
-        sorted_counts.withColumn("_running", running)
-        .join(F.broadcast(offsets), ["_part", "_key"])
-        .select(
-            "_key",
-            "_value",
-            (F.col("_offset") + F.col("_running") - F.col("_n")).alias("_start"),
-            (F.col("_offset") + F.col("_running")).alias("_end"),
-            "_total",
-        )
-    )
-
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], q: float, names: Sequence[str] | None = None) -> DataFrame:
     """One row holding the exact ``q`` quantile of each column (as double).
 
     A column with no non-NULL value gives NULL.  ``names`` renames the output
-    columns (default: the column names).
+    columns (default: the column names).  The columns are stored once in the
+    session's shared checkpoint folder, since they are counted several times.
     """
+    checkpoint_root(df.sparkSession)
     names = list(names or cols)
-    position = (F.col("_total") - F.lit(1)).cast("double") * F.lit(float(q))
-    ranks = value_ranks(df, cols).withColumns(
-        {"_pos": position, "_lo": F.floor(position), "_hi": F.ceil(position)}
-    )
-
-    def holds(rank: str):
-        return (F.col("_start") <= F.col(rank)) & (F.col(rank) < F.col("_end"))
-
-    picked = (
-        ranks.where(holds("_lo") | holds("_hi"))
-        .groupBy("_key")
-        .agg(
-            F.max(F.when(holds("_lo"), F.col("_value"))).alias("_v_lo"),
-            F.max(F.when(holds("_hi"), F.col("_value"))).alias("_v_hi"),
-            F.max("_pos").alias("_pos"),
-            F.max("_lo").alias("_lo"),
-            F.max("_hi").alias("_hi"),
-        )
-    )
-    blended = (F.col("_hi") - F.col("_pos")) * F.col("_v_lo") + (F.col("_pos") - F.col("_lo")) * F.col("_v_hi")
-    value = F.when((F.col("_hi") == F.col("_lo")) | (F.col("_v_lo") == F.col("_v_hi")), F.col("_v_lo")).otherwise(blended)
-    # At most one row per column reaches this ungrouped aggregate.
-    return picked.agg(*[F.max(F.when(F.col("_key") == F.lit(c), value)).alias(n) for c, n in zip(cols, names)])
+    values = df.select(*[F.col(c).cast("double").alias(name) for c, name in zip(cols, names)]).checkpoint(eager=True)
+    sizes: list[float] = []
+
+    def around(n: int) -> list[int]:
+        sizes.append((n - 1) * float(q))
+        return [math.floor(sizes[-1]) + 1, math.ceil(sizes[-1]) + 1]
+
+    found = rows_at(values, names, around)
+    out = {name: None for name in names}
+    for (name, ends), place in zip(((name, ends) for name, ends in found.items() if ends), sizes):
+        (low, _), (high, _) = ends
+        out[name] = low if low == high else (math.ceil(place) - place) * low + (place - math.floor(place)) * high
+    return df.sparkSession.range(1).select(*[F.lit(value).cast("double").alias(name) for name, value in out.items()])
 
 
 def scalars(one_row: DataFrame) -> dict:

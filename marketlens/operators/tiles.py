@@ -1,11 +1,10 @@
-"""Equal-count tiles over a whole table without a single-partition window.
+"""The position of every row in an order, without a single-partition window.
 
-SQL ``NTILE(k) OVER (ORDER BY ...)`` with no partition moves every row to
+SQL ``ROW_NUMBER() OVER (ORDER BY ...)`` with no partition moves every row to
 one task.  Here the rows are range-partitioned and sorted by a total order
 (the sort keys end with a unique id), each row gets its index inside its
 sorted partition, and a small table of per-partition counts turns that into
-a global 1-based position.  The tile follows from the position exactly as
-NTILE assigns it: ``N mod k`` leading tiles hold one row more.
+a global 1-based position.
 """
 
 from __future__ import annotations
@@ -44,20 +43,3 @@ def global_position(df: DataFrame, order: Sequence[Column], position_col: str =
         .withColumn(position_col, F.col("_offset") + F.col("_index") + F.lit(1))
         .drop("_row_id", "_part", "_index", "_offset")
     )
-
-
-def tile_of(position: Column, n: Column, k: int) -> Column:
-    """NTILE(k) for a 1-based ``position`` among ``n`` rows."""
-    q = F.floor(n / F.lit(k))
-    m = n - q * F.lit(k)
-    big = m * (q + F.lit(1))
-    first = F.floor((position - F.lit(1)) / (q + F.lit(1))) + F.lit(1)
-    rest = m + F.floor((position - F.lit(1) - big) / q) + F.lit(1)
-    return F.when(position <= big, first).otherwise(rest).cast("int")
-
-
-def add_tiles(df: DataFrame, order: Sequence[Column], k: int, tile_col: str) -> DataFrame:
-    """Add ``tile_col`` = NTILE(k) over ``order`` (a total order) to every row."""
-    positioned = global_position(df, order, "_tile_position")
-    total = positioned.agg(F.count(F.lit(1))).scalar()
-    return positioned.withColumn(tile_col, tile_of(F.col("_tile_position"), total, k)).drop("_tile_position")

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.exact import MICROS_PER_DAY, cents, duration_micros, mean_money, money, percent, rounded_ratio
-from marketlens.operators.tiles import add_tiles
+from marketlens.operators.selection import add_tiles
 from marketlens.plans.common import cleaned, gross, is_delivered, is_live, lookup_join, month_of
+from marketlens.session import checkpoint_root
 from marketlens.sources.catalog import write_tables
 
 
@@ -116,7 +117,8 @@ def rfm_people(buyers: DataFrame, orders: DataFrame, lines: DataFrame, tiles: in
     """Per person: last purchase, frequency, monetary and their quintile scores.
 
     Recency tiles sort by last purchase descending, frequency and monetary
-    ascending, each then by person, so the most recent buyers score 1.
+    ascending, each then by person, so the most recent buyers score 1.  People
+    are stored once and their tiles found by counting, not by sorting them.
     """
     per_order = (
         orders.where(is_delivered())
@@ -134,11 +136,13 @@ def rfm_people(buyers: DataFrame, orders: DataFrame, lines: DataFrame, tiles: in
             F.sum("gross_sum").alias("monetary_exact"),
         )
     )
-    person = F.col("customer_unique_id").asc()
-    scored = add_tiles(people, [F.col("last_purchase").desc_nulls_last(), person], tiles, "r_score")
-    scored = add_tiles(scored, [F.col("frequency").asc(), person], tiles, "f_score")
-    scored = add_tiles(scored, [F.col("monetary_exact").asc(), person], tiles, "m_score")
-    return scored
+    checkpoint_root(people.sparkSession)
+    newest_first = F.coalesce(-F.unix_micros(F.col("last_purchase").cast("timestamp")).cast("double"), F.lit(float("inf")))
+    measured = people.withColumns(
+        {"_recency": newest_first, "_frequency": F.col("frequency").cast("double"), "_monetary": F.col("monetary_exact").cast("double")}
+    ).checkpoint(eager=True)
+    scores = {"r_score": "_recency", "f_score": "_frequency", "m_score": "_monetary"}
+    return add_tiles(measured, scores, "customer_unique_id", tiles).drop(*scores.values())
 
 
 def customer_rfm_table(buyers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:

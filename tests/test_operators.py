@@ -10,26 +10,39 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marketlens.operators import selection
 from marketlens.operators.current_state import merge_into_state, order_current_state
 from marketlens.operators.graph import co_purchase_edges, connected_components, pagerank
 from marketlens.operators.quantiles import exact_quantiles
-from marketlens.operators.tiles import add_tiles
 from marketlens.plans import approx, graph_jobs
 from marketlens.session import fresh_dir
 from marketlens.sources.catalog import publish_tables, run_sql
-from marketlens.sources.csv import export_csv, read_csv, read_export
+from marketlens.sources.csv import csv_folder_load, export_csv, read_csv, read_export
 from marketlens.streaming import jobs
 from tests.helpers import line, order, table
 
 
-def test_distributed_tiles_equal_builtin_ntile(spark):
-    for n in (1, 4, 7, 23, 60):
-        df = spark.range(n).select(F.col("id").cast("string").alias("person"), (F.col("id") % 3).alias("v")).repartition(5)
-        ours = add_tiles(df, [F.col("v").desc(), F.col("person")], 5, "tile")
-        builtin = df.withColumn("tile", F.ntile(5).over(Window.orderBy(F.col("v").desc(), "person")))
+@pytest.mark.parametrize("few_rows", [1000, 2])
+def test_tiles_found_by_counting_equal_builtin_ntile(spark, monkeypatch, few_rows):
+    monkeypatch.setattr(selection, "FEW_ROWS", few_rows)
+    monkeypatch.setattr(selection, "BUCKETS", 4)
+    rnd = random.Random(2)
+    for n in (0, 1, 4, 7, 60, 403):
+        rows = [("".join(rnd.choices("aé😀", k=rnd.randrange(9))) + f"-{i}", float(i % 3), rnd.choice([1.0, rnd.gauss(0, 1e6)]), rnd.choice([0.0, float("inf"), -5.0])) for i in range(n)]
+        df = spark.createDataFrame(rows, "person string, v double, w double, x double").repartition(3)
+        ours = selection.add_tiles(df, {f"tile_{c}": c for c in "vwx"}, "person", 5)
+        builtin = df.withColumns({f"tile_{c}": F.ntile(5).over(Window.orderBy(c, "person")) for c in "vwx"})
         assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, builtin.collect()))
 
 
+def test_selection_of_odd_numbers(spark, monkeypatch):
+    monkeypatch.setattr(selection, "FEW_ROWS", 1)
+    values = [float("-inf"), -1.7e308, -5e-324, -0.0, 0.0, 5e-324, 1e-323, 2.0, 2.0, 1.7e308, float("inf"), float("nan"), float("nan")]
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "v double").repartition(2)
+    got = [value for value, _ in selection.rows_at(df, ["v"], lambda n: range(1, n + 1))["v"]]
+    assert repr([v + 0.0 for v in got]) == repr([v + 0.0 for v in values])
+
+
 def test_csv_round_trip_keeps_text(spark):
     # Made-up review text with CR/LF, quotes, blanks and a literal missing-value token.
     texts = ['line1\r\nline2', 'say "hi"', '  padded  ', 'ção 😀', '', 'NA', None]
@@ -49,6 +62,23 @@ def test_csv_round_trip_keeps_text(spark):
     assert faithful["r4"] is None and faithful["r5"] is None and faithful["r6"] is None
 
 
+def test_csv_folder_load_shares_large_files_between_tasks(spark, tmp_path):
+    lines = "".join(f"o{i},{i}\n" for i in range(40_000))
+    (tmp_path / "many.2024.csv").write_text("order_id,n\n" + lines)
+    (tmp_path / "notes.csv").write_text('id,note\n1,"two\nlines"\n2,NA\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        tables = csv_folder_load(spark, f"file:{tmp_path}/*.csv", one_line_tables=["many"])
+        assert sorted(tables) == ["many", "notes"] and tables["many"].rdd.getNumPartitions() > 4
+        assert tables["many"].agg(F.count("*"), F.sum("n")).first()[:] == (40_000, sum(range(40_000)))
+        assert spark.table("notes").collect() == [(1, "two\nlines"), (2, None)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        for name in ("many", "notes"):
+            spark.catalog.dropTempView(name)
+
+
 def test_export_replaces_the_earlier_one(spark):
     out = fresh_dir(spark, "test_export")
     df = spark.range(3)
