@@ -19,6 +19,7 @@ from marketlens.functions.exact import (
 )
 from marketlens.functions.timestamps import parse_datetime_text
 from marketlens.plans.common import cleaned, is_delivered, lookup_join, month_of
+from marketlens.plans.facts import buyer_orders, delivered_lines
 
 PURCHASE = "order_purchase_timestamp"
 APPROVED = "order_approved_at"
@@ -37,15 +38,19 @@ def _sum_count(name: str, span):
 
 def delivery_time_by_state(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     """Mean actual and promised delivery days per customer state (delivered orders)."""
-    delivered = orders.where(is_delivered() & F.col(ARRIVAL).isNotNull())
+    return delivery_days(buyer_orders(orders, buyers))
+
+
+def delivery_days(placed: DataFrame) -> DataFrame:
+    """``delivery_time_by_state`` from ``buyer_orders``."""
+    delivered = placed.where(is_delivered() & F.col(ARRIVAL).isNotNull())
     spans = {
         "actual": _span(PURCHASE, ARRIVAL),
         "estimated": _span(PURCHASE, ESTIMATE),
         "ahead": _span(ARRIVAL, ESTIMATE),
     }
     by_state = (
-        delivered.join(buyers.select("customer_id", "customer_state"), "customer_id")
-        .groupBy("customer_state")
+        delivered.groupBy("customer_state")
         .agg(F.count("order_id").alias("delivered_orders"), *[a for k, s in spans.items() for a in _sum_count(k, s)])
     )
     out = by_state.select(
@@ -70,10 +75,14 @@ def late_delivery_by_seller_state(orders: DataFrame, lines: DataFrame, sellers:
     The numerator counts late item rows and the denominator distinct
     orders, so the rate can pass 100.
     """
-    delivered = orders.where(is_delivered() & F.col(ARRIVAL).isNotNull()).select("order_id", ARRIVAL, ESTIMATE)
+    return late_share(delivered_lines(orders, lines), sellers)
+
+
+def late_share(delivered: DataFrame, sellers: DataFrame) -> DataFrame:
+    """``late_delivery_by_seller_state`` from ``delivered_lines``."""
     late = F.col(ARRIVAL) > F.col(ESTIMATE)
     per_seller_order = (
-        delivered.join(lines.select("order_id", "seller_id"), "order_id")
+        delivered.where(F.col(ARRIVAL).isNotNull())
         .groupBy("seller_id", "order_id")
         .agg(
             F.count_if(late).alias("late_rows"),
@@ -100,7 +109,12 @@ def late_delivery_by_seller_state(orders: DataFrame, lines: DataFrame, sellers:
 
 def delivery_funnel(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     """Mean hours in each fulfilment stage per customer state (delivered orders)."""
-    complete = orders.where(
+    return stage_hours(buyer_orders(orders, buyers))
+
+
+def stage_hours(placed: DataFrame) -> DataFrame:
+    """``delivery_funnel`` from ``buyer_orders``."""
+    complete = placed.where(
         is_delivered() & F.col(APPROVED).isNotNull() & F.col(CARRIER).isNotNull() & F.col(ARRIVAL).isNotNull()
     )
     stages = {
@@ -110,8 +124,7 @@ def delivery_funnel(orders: DataFrame, buyers: DataFrame) -> DataFrame:
         "hrs_total_end_to_end": _span(PURCHASE, ARRIVAL),
     }
     by_state = (
-        complete.join(buyers.select("customer_id", "customer_state"), "customer_id")
-        .groupBy("customer_state")
+        complete.groupBy("customer_state")
         .agg(F.count("order_id").alias("orders"), *[a for k, s in stages.items() for a in _sum_count(k, s)])
     )
     return by_state.select(

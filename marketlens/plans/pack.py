@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.cleaning import clean_tables
-from marketlens.plans import catalogue, delivery, people, sales
+from marketlens.plans import catalogue, delivery, facts, people, sales
 from marketlens.plans.common import categories, union_all
 from marketlens.schemas import TABLE_NAMES
 from marketlens.session import work_root
-from marketlens.sources.catalog import publish_tables
+from marketlens.sources.catalog import publish_tables, write_tables
 from marketlens.sources.csv import export_csv, read_export
 from marketlens.sources.tables import load_raw_tables, raw_tables
 
@@ -31,31 +31,43 @@ def _cats(t: Tables) -> DataFrame:
     return categories(t["catalog_products"], t["category_names"])
 
 
-# Export name -> report over cleaned tables, in the pack's fixed order.
+# Export name -> report over cleaned tables and shared facts, in the pack's fixed order.
 REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
-    "monthly_revenue": lambda t: sales.monthly_revenue(t["order_headers"], t["order_lines"]),
+    "monthly_revenue": lambda t: sales.revenue_by_month(t["order_sales"]),
     "top_categories": lambda t: catalogue.top_categories(t["order_lines"], _cats(t)),
-    "customer_ltv": lambda t: people.customer_ltv(t["buyers"], t["order_headers"], t["order_lines"]),
-    "seller_ranking": lambda t: people.seller_ranking(t["merchants"], t["order_lines"], t["order_headers"], t["order_reviews"]),
-    "delivery_time_by_state": lambda t: delivery.delivery_time_by_state(t["order_headers"], t["buyers"]),
+    "customer_ltv": lambda t: people.top_customers(t["buyer_orders"]),
+    "seller_ranking": lambda t: people.top_sellers(t["delivered_lines"], t["merchants"], t["order_reviews"]),
+    "delivery_time_by_state": lambda t: delivery.delivery_days(t["buyer_orders"]),
     "payment_split": lambda t: sales.payment_split(t["order_payments"]),
     "review_by_category": lambda t: catalogue.review_by_category(t["order_lines"], _cats(t), t["order_headers"], t["order_reviews"]),
-    "late_delivery_by_seller_state": lambda t: delivery.late_delivery_by_seller_state(t["order_headers"], t["order_lines"], t["merchants"]),
-    "mom_growth": lambda t: sales.mom_growth(t["order_headers"], t["order_lines"]),
-    "rfm_segments": lambda t: people.rfm_segments(t["buyers"], t["order_headers"], t["order_lines"]),
-    "cumulative_revenue": lambda t: sales.cumulative_revenue(t["order_headers"], t["order_lines"]),
-    "state_market_share": lambda t: sales.state_market_share(t["order_headers"], t["buyers"], t["order_lines"]),
+    "late_delivery_by_seller_state": lambda t: delivery.late_share(t["delivered_lines"], t["merchants"]),
+    "mom_growth": lambda t: sales.growth_by_month(t["order_sales"]),
+    "rfm_segments": lambda t: people.rfm_cells(t["buyer_orders"]),
+    "cumulative_revenue": lambda t: sales.running_revenue(t["order_sales"]),
+    "state_market_share": lambda t: sales.share_by_state(t["buyer_orders"]),
     "co_purchase_pairs": lambda t: catalogue.co_purchase_pairs(t["order_lines"]),
-    "delivery_funnel": lambda t: delivery.delivery_funnel(t["order_headers"], t["buyers"]),
+    "delivery_funnel": lambda t: delivery.stage_hours(t["buyer_orders"]),
     "freight_burden": lambda t: catalogue.freight_burden(t["order_lines"], _cats(t)),
 }
 
 
+def with_facts(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
+    """The cleaned tables and, stored once for all reports, the joins that several of them need."""
+    orders, lines = tables["order_headers"], tables["order_lines"]
+    joined = {
+        "order_sales": facts.order_sales(orders, lines),
+        "buyer_orders": facts.buyer_orders(orders, tables["buyers"], lines),
+        "delivered_lines": facts.delivered_lines(orders, lines),
+    }
+    return dict(tables) | write_tables(spark, joined, "facts")
+
+
 def export_report_pack(spark: SparkSession, tables: Tables, out_dir: str) -> DataFrame:
     """Export every report (one sorted CSV part each) and return (report, n_rows).
 
     Row counts are read back from the exports themselves.
     """
+    tables = with_facts(spark, tables)
     counts = []
     for name, build in REPORTS.items():
         export_csv(build(tables), out_dir, name, single_file=True)

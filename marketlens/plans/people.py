@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.exact import MICROS_PER_DAY, cents, duration_micros, mean_money, money, percent, rounded_ratio
 from marketlens.operators.selection import add_tiles
 from marketlens.plans.common import cleaned, gross, is_delivered, is_live, lookup_join, month_of
+from marketlens.plans.facts import buyer_orders, delivered_lines
 from marketlens.session import checkpoint_root
 from marketlens.sources.catalog import write_tables
 
@@ -23,26 +24,20 @@ def customer_ltv(buyers: DataFrame, orders: DataFrame, lines: DataFrame, n: int
 
     ``avg_order_value`` is the mean gross per item row, not per order.
     """
-    per_order = (
-        orders.select("order_id", "customer_id", "order_purchase_timestamp")
-        .join(lines.select("order_id", "price", "freight_value"), "order_id")
-        .groupBy("order_id", "customer_id")
-        .agg(
-            F.sum(gross()).alias("gross_sum"),
-            F.count(gross()).alias("n_rows"),
-            F.min("order_purchase_timestamp").alias("first_ts"),
-            F.max("order_purchase_timestamp").alias("last_ts"),
-        )
-    )
+    return top_customers(buyer_orders(orders, buyers, lines), n)
+
+
+def top_customers(placed: DataFrame, n: int = 20) -> DataFrame:
+    """``customer_ltv`` from ``buyer_orders`` with the sums of their lines."""
     people = (
-        per_order.join(buyers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id")
+        placed.where("has_lines")
         .groupBy("customer_unique_id", "customer_state")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
             F.sum("gross_sum").alias("ltv"),
             F.sum("n_rows").alias("n_rows"),
-            F.min("first_ts").alias("first_order"),
-            F.max("last_ts").alias("last_order"),
+            F.min("order_purchase_timestamp").alias("first_order"),
+            F.max("order_purchase_timestamp").alias("last_order"),
         )
     )
     return (
@@ -74,11 +69,13 @@ def seller_ranking(
     on it lets Spark keep only the leading rows of each partition before the
     single-partition ranking step.
     """
-    delivered = orders.where(is_delivered()).select("order_id")
+    return top_sellers(delivered_lines(orders, lines), sellers, reviews, n)
+
+
+def top_sellers(delivered: DataFrame, sellers: DataFrame, reviews: DataFrame, n: int = 20) -> DataFrame:
+    """``seller_ranking`` from ``delivered_lines``."""
     per_seller_order = (
-        lines.select("order_id", "seller_id", "price")
-        .join(delivered, "order_id")
-        .join(reviews.select("order_id", "review_score"), "order_id", "left")
+        delivered.join(reviews.select("order_id", "review_score"), "order_id", "left")
         .groupBy("seller_id", "order_id")
         .agg(
             F.sum(money("price")).alias("revenue"),
@@ -113,31 +110,25 @@ def seller_ranking(
     )
 
 
-def rfm_people(buyers: DataFrame, orders: DataFrame, lines: DataFrame, tiles: int = 5) -> DataFrame:
+def rfm_people(placed: DataFrame, tiles: int = 5) -> DataFrame:
     """Per person: last purchase, frequency, monetary and their quintile scores.
 
+    ``placed`` holds ``buyer_orders`` with the sums of their lines.
     Recency tiles sort by last purchase descending, frequency and monetary
     ascending, each then by person, so the most recent buyers score 1.  People
     are stored once and their tiles found by counting, not by sorting them.
     """
-    per_order = (
-        orders.where(is_delivered())
-        .select("order_id", "customer_id", "order_purchase_timestamp")
-        .join(lines.select("order_id", "price", "freight_value"), "order_id")
-        .groupBy("order_id", "customer_id")
-        .agg(F.sum(gross()).alias("gross_sum"), F.max("order_purchase_timestamp").alias("last_ts"))
-    )
     people = (
-        per_order.join(buyers.select("customer_id", "customer_unique_id"), "customer_id")
+        placed.where(is_delivered() & F.col("has_lines"))
         .groupBy("customer_unique_id")
         .agg(
-            F.max("last_ts").alias("last_purchase"),
+            F.max("order_purchase_timestamp").alias("last_purchase"),
             F.count_distinct("order_id").alias("frequency"),
             F.sum("gross_sum").alias("monetary_exact"),
         )
     )
     checkpoint_root(people.sparkSession)
-    newest_first = F.coalesce(-F.unix_micros(F.col("last_purchase").cast("timestamp")).cast("double"), F.lit(float("inf")))
+    newest_first = F.coalesce(-duration_micros(F.lit("1970-01-01").cast("timestamp_ntz"), F.col("last_purchase")).cast("double"), F.lit(float("inf")))
     measured = people.withColumns(
         {"_recency": newest_first, "_frequency": F.col("frequency").cast("double"), "_monetary": F.col("monetary_exact").cast("double")}
     ).checkpoint(eager=True)
@@ -147,7 +138,7 @@ def rfm_people(buyers: DataFrame, orders: DataFrame, lines: DataFrame, tiles: in
 
 def customer_rfm_table(buyers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per buyer of delivered orders with RFM values and scores."""
-    return rfm_people(buyers, orders, lines).select(
+    return rfm_people(buyer_orders(orders, buyers, lines)).select(
         "customer_unique_id",
         "last_purchase",
         "frequency",
@@ -160,8 +151,13 @@ def customer_rfm_table(buyers: DataFrame, orders: DataFrame, lines: DataFrame) -
 
 def rfm_segments(buyers: DataFrame, orders: DataFrame, lines: DataFrame, n: int = 25) -> DataFrame:
     """RFM cells with their size and mean monetary and frequency; top ``n`` by total score."""
+    return rfm_cells(buyer_orders(orders, buyers, lines), n)
+
+
+def rfm_cells(placed: DataFrame, n: int = 25) -> DataFrame:
+    """``rfm_segments`` from ``buyer_orders`` with the sums of their lines."""
     cells = (
-        rfm_people(buyers, orders, lines)
+        rfm_people(placed)
         .groupBy("r_score", "f_score", "m_score")
         .agg(
             F.count(F.lit(1)).alias("customer_count"),

@@ -1,8 +1,7 @@
 """Sales reports: revenue by month, growth, running totals, state shares, payments.
 
-The monthly series is built once per plan from per-(month, order) totals.
-The join of order and item rows and the per-order aggregation share one
-shuffle on ``order_id``; only the small per-month partial sums move after it.
+Item rows are summed per order before they meet the orders
+(``plans/facts.py``); only the small per-month partial sums move after that.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.exact import cents, mean_money, money, percent, percent_money, rounded_ratio
 from marketlens.plans.common import cleaned, gross, is_delivered, is_live, month_of
+from marketlens.plans.facts import buyer_orders, order_sales
 
 
 def live_order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -26,23 +26,17 @@ def live_order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return live.join(lines.select("order_id", "order_item_id", "product_id", "price", "freight_value"), "order_id")
 
 
-def monthly_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Exact price, freight and gross sums per (month, order_id) of live orders."""
-    return (
-        live_order_lines(orders, lines)
-        .groupBy("month", "order_id")
-        .agg(
-            F.sum(money("price")).alias("price_sum"),
-            F.sum(money("freight_value")).alias("freight_sum"),
-            F.sum(gross()).alias("gross_sum"),
-        )
-    )
-
-
 def monthly_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders and revenue per purchase month over live orders, oldest first."""
+    return revenue_by_month(order_sales(orders, lines))
+
+
+def revenue_by_month(sales: DataFrame) -> DataFrame:
+    """``monthly_revenue`` from ``order_sales``; an order kept twice in a month counts once."""
     return (
-        monthly_order_totals(orders, lines)
+        sales.where(is_live())
+        .groupBy(month_of("order_purchase_timestamp").alias("month"), "order_id")
+        .agg(*[F.sum(c).alias(c) for c in ("price_sum", "freight_sum", "gross_sum")])
         .groupBy("month")
         .agg(
             F.count(F.lit(1)).alias("total_orders"),
@@ -54,9 +48,9 @@ def monthly_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def monthly_gross(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """(month, revenue) with revenue as an exact two-place decimal."""
-    return monthly_order_totals(orders, lines).groupBy("month").agg(F.sum("gross_sum").alias("revenue"))
+def monthly_gross(sales: DataFrame) -> DataFrame:
+    """(month, revenue) of live orders with revenue as an exact two-place decimal."""
+    return sales.where(is_live()).groupBy(month_of("order_purchase_timestamp").alias("month")).agg(F.sum("gross_sum").alias("revenue"))
 
 
 def mom_growth(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -65,8 +59,13 @@ def mom_growth(orders: DataFrame, lines: DataFrame) -> DataFrame:
     "Previous" is the previous row in month order, so a missing month is
     skipped over; a previous revenue of zero gives NULL growth.
     """
+    return growth_by_month(order_sales(orders, lines))
+
+
+def growth_by_month(sales: DataFrame) -> DataFrame:
+    """``mom_growth`` from ``order_sales``."""
     w = Window.orderBy(F.col("month").asc_nulls_first())
-    m = monthly_gross(orders, lines).withColumn("prev", F.lag("revenue").over(w))
+    m = monthly_gross(sales).withColumn("prev", F.lag("revenue").over(w))
     delta = F.col("revenue") - F.col("prev")
     return m.select(
         "month",
@@ -79,9 +78,14 @@ def mom_growth(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def cumulative_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Running live gross revenue by month and each month's share of the total."""
+    return running_revenue(order_sales(orders, lines))
+
+
+def running_revenue(sales: DataFrame) -> DataFrame:
+    """``cumulative_revenue`` from ``order_sales``."""
     order = F.col("month").asc_nulls_first()
     running = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    m = monthly_gross(orders, lines).select(
+    m = monthly_gross(sales).select(
         "month",
         "revenue",
         F.sum("revenue").over(running).alias("cumulative"),
@@ -96,19 +100,14 @@ def cumulative_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def state_market_share(orders: DataFrame, buyers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Revenue share per customer state with a cumulative Pareto curve.
+    """Revenue share per customer state with a cumulative Pareto curve."""
+    return share_by_state(buyer_orders(orders, buyers, lines))
 
-    Item rows are summed per order first, so only one row per order meets
-    the buyers join.
-    """
-    per_order = (
-        orders.select("order_id", "customer_id")
-        .join(lines.select("order_id", "price", "freight_value"), "order_id")
-        .groupBy("order_id", "customer_id")
-        .agg(F.sum(gross()).alias("gross_sum"))
-    )
+
+def share_by_state(placed: DataFrame) -> DataFrame:
+    """``state_market_share`` from ``buyer_orders`` with the sums of their lines."""
     by_state = (
-        per_order.join(buyers.select("customer_id", "customer_state"), "customer_id")
+        placed.where("has_lines")
         .groupBy("customer_state")
         .agg(F.count_distinct("order_id").alias("orders"), F.sum("gross_sum").alias("revenue_exact"))
     )
