@@ -125,7 +125,9 @@ def export_csv(df: DataFrame, out_dir: str, name: str, single_file: bool = False
 
     The rows are first written under ``out_dir/_staged`` and then moved, so a
     stopped run leaves nothing half written under the name.  The earlier
-    export moves to ``out_dir/_replaced``; nothing is deleted.  Returns ``df``.
+    export moves to ``out_dir/_replaced``; nothing is deleted.  A run stopped
+    between the two moves leaves nothing at the name; ``current_export`` then
+    finds the new export where it was written.  Returns ``df``.
     """
     out_dir, version = out_dir.rstrip("/"), new_version()
     staged = f"{out_dir}/_staged/{name}/{version}"
@@ -134,6 +136,17 @@ def export_csv(df: DataFrame, out_dir: str, name: str, single_file: bool = False
     return df
 
 
+def current_export(spark: SparkSession, out_dir: str, name: str) -> str:
+    """Where the export ``name`` stands, also after a run that stopped while replacing it."""
+    out_dir = out_dir.rstrip("/")
+    if list_paths(spark, f"{out_dir}/{name}"):
+        return f"{out_dir}/{name}"
+    finished = [path.rsplit("/", 1)[0] for path in list_paths(spark, f"{out_dir}/_staged/{name}/*/_SUCCESS")]
+    if not finished:
+        raise FileNotFoundError(f"no export {name!r} under {out_dir}")
+    return max(finished, key=lambda path: path.rsplit("/", 1)[-1])
+
+
 def read_export(spark: SparkSession, out_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read back the export ``name``."""
-    return read_csv(spark, f"{out_dir.rstrip('/')}/{name}", schema, tokens=[])
+    return read_csv(spark, current_export(spark, out_dir, name), schema, tokens=[])
