@@ -1,7 +1,7 @@
 """Current-state order tables: one-shot build and batch-by-batch merge.
 
-State versions are stored as committed folders named after the last batch
-merged into them, so a stopped merge resumes at the next batch, and
+The table is kept in layers (``sources/layers.py``), so a batch costs about
+as much as it is large.  A stopped merge resumes at the next batch, and
 replaying a batch that was already merged leaves the table as it is.
 """
 
@@ -11,9 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators.current_state import merge_into_state, order_current_state
+from marketlens.operators.current_state import latest_snapshots, merge_into_state, order_current_state
 from marketlens.session import new_version, work_root
-from marketlens.sources.catalog import committed_versions
+from marketlens.sources.layers import LayeredTable
 from marketlens.sources.tables import raw_table, read_table_file
 
 
@@ -25,26 +25,22 @@ def order_current_state_job(spark: SparkSession, folder: str) -> DataFrame:
     return write_tables(spark, {"order_current_state": state}, "current_state")["order_current_state"]
 
 
-def _batch_of(path: str) -> int:
-    return int(path.rstrip("/").rsplit("/", 1)[-1].split("-", 1)[0][1:])
+def order_state(spark: SparkSession, state_dir: str) -> LayeredTable:
+    """The current-state table under ``state_dir``: the most advanced snapshot of every order wins."""
+    return LayeredTable(spark, state_dir, latest_snapshots)
 
 
 def merge_order_batches(spark: SparkSession, batch_paths: Sequence[str], state_dir: str) -> DataFrame:
     """Merge order batches, in order, into the current-state table under ``state_dir``.
 
-    Version ``b<i>-...`` holds the state after batch ``i``.  On start the
-    newest committed version tells which batches are already in.
+    A batch is merged with small layers of earlier ones only, not with the
+    whole table, and batches that are already in are passed over.
     """
-    versions = committed_versions(spark, state_dir)
-    done = _batch_of(versions[-1]) if versions else -1
-    current = spark.read.parquet(versions[-1]) if versions else None
+    state = order_state(spark, state_dir)
     for i, path in enumerate(batch_paths):
-        if i <= done:
-            continue
-        merged = merge_into_state(current, read_table_file(spark, path, "order_headers"))
-        out = f"{state_dir.rstrip('/')}/b{i:06d}-{new_version()}"
-        merged.write.mode("errorifexists").parquet(out)
-        current = spark.read.parquet(out)
+        if not state.has_batch(i):
+            state.add(i, order_current_state(read_table_file(spark, path, "order_headers")))
+    current = state.read()
     if current is None:
         raise ValueError("no batches to merge")
     return current
@@ -52,9 +48,7 @@ def merge_order_batches(spark: SparkSession, batch_paths: Sequence[str], state_d
 
 def replay_batch(spark: SparkSession, batch_path: str, state_dir: str) -> DataFrame:
     """Merge one batch again into the newest state (a no-op for a batch already in)."""
-    versions = committed_versions(spark, state_dir)
-    current = spark.read.parquet(versions[-1]) if versions else None
-    return merge_into_state(current, read_table_file(spark, batch_path, "order_headers"))
+    return merge_into_state(order_state(spark, state_dir).read(), read_table_file(spark, batch_path, "order_headers"))
 
 
 def default_state_dir(spark: SparkSession) -> str:

@@ -3,10 +3,11 @@
 Every job reads a folder of arriving files with Spark's file source (one
 file per micro-batch, in arrival order) and keeps its progress in a
 checkpoint folder, so a stopped job resumes where it left off.  Jobs whose
-result is a table updated in place write it through ``foreachBatch`` as a
-new committed version named after the micro-batch id; a batch that is
-replayed after a failure finds its version already committed and is
-skipped, which makes every update exactly-once.
+result is a table updated in place add each micro-batch to it through
+``foreachBatch``, as a committed layer (``sources/layers.py``) or, for small
+tables, as a new version, named after the micro-batch id; a batch that is
+replayed after a failure finds itself already committed and is skipped,
+which makes every update exactly-once.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.exact import MICROS_PER_DAY, duration_micros, money, rounded_ratio
 from marketlens.functions.timestamps import parse_datetime_text
-from marketlens.operators.current_state import ORDER_COLUMNS, merge_into_state
+from marketlens.operators.current_state import ORDER_COLUMNS, latest_snapshots, order_current_state
 from marketlens.plans.common import gross, is_delivered, is_live, month_of
 from marketlens.schemas import RAW_SCHEMAS
 from marketlens.session import new_version
-from marketlens.sources.catalog import committed_versions
+from marketlens.sources.catalog import committed_versions, write_tables
+from marketlens.sources.layers import LayeredTable
 
 
 def read_feed(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -91,6 +93,14 @@ def _exactly_once(table: VersionedTable, update: Callable[[DataFrame | None, Dat
     return handle
 
 
+def _add_layer(table: LayeredTable, rows_of: Callable[[DataFrame], DataFrame]):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not table.has_batch(batch_id):
+            table.add(batch_id, rows_of(batch))
+
+    return handle
+
+
 # ---- order feed -------------------------------------------------------------
 
 
@@ -112,28 +122,26 @@ def order_dedup_stream(spark: SparkSession, source_dir: str, out_dir: str) -> Da
 
 def order_upsert_stream(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Merge each micro-batch of order rows into the current-state table by order_id."""
-    table = VersionedTable(spark, f"{out_dir}/state")
+    table = LayeredTable(spark, f"{out_dir}/state", latest_snapshots)
     stream = read_feed(spark, source_dir, "order_headers")
-    _run(stream.writeStream.foreachBatch(_exactly_once(table, merge_into_state)), f"{out_dir}/checkpoint")
-    return table.latest()
+    _run(stream.writeStream.foreachBatch(_add_layer(table, order_current_state)), f"{out_dir}/checkpoint")
+    return table.read()
 
 
-def _merge_alerts(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+def _late_orders(batch: DataFrame) -> DataFrame:
     arrival = parse_datetime_text("order_delivered_customer_date")
     estimate = parse_datetime_text("order_estimated_delivery_date")
-    late = batch.where(is_delivered() & arrival.isNotNull() & estimate.isNotNull() & (arrival > estimate)).select(
+    return batch.where(is_delivered() & arrival.isNotNull() & estimate.isNotNull() & (arrival > estimate)).select(
         "order_id", (duration_micros(estimate, arrival) / F.lit(float(MICROS_PER_DAY))).alias("days_late")
     )
-    rows = late if current is None else current.unionByName(late)
-    return rows.groupBy("order_id").agg(F.max("days_late").alias("days_late"))
 
 
 def late_delivery_alert_stream(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """One alert per order delivered after its estimate, with the largest days late."""
-    table = VersionedTable(spark, f"{out_dir}/alerts")
+    table = LayeredTable(spark, f"{out_dir}/alerts", lambda rows: rows.groupBy("order_id").agg(F.max("days_late").alias("days_late")))
     stream = read_feed(spark, source_dir, "order_headers")
-    _run(stream.writeStream.foreachBatch(_exactly_once(table, _merge_alerts)), f"{out_dir}/checkpoint")
-    out = table.latest()
+    _run(stream.writeStream.foreachBatch(_add_layer(table, _late_orders)), f"{out_dir}/checkpoint")
+    out = table.read()
     return out if out is not None else spark.createDataFrame([], "order_id string, days_late double")
 
 
@@ -182,32 +190,24 @@ def monthly_revenue_stream(spark: SparkSession, lines_dir: str, orders: DataFram
 
     ``orders`` is the cleaned order table used as a lookup.  Lines are
     deduplicated on (order_id, order_item_id) in checkpointed state; each
-    micro-batch adds its per-(month, order) sums to a stored table, and the
-    monthly result is rolled up from it.  Only the newest committed version
-    counts, so a replayed batch adds nothing twice.
+    micro-batch adds its per-(month, order) sums as a layer of a stored table,
+    and the monthly result is rolled up from it.  The lookup is stored once,
+    and a replayed batch adds nothing twice.
     """
     live = orders.where(is_live()).select("order_id", month_of("order_purchase_timestamp").alias("month"))
-    per_order = VersionedTable(spark, f"{out_dir}/per_order")
+    live = write_tables(spark, {"live_orders": live}, "lookup", f"{out_dir}/lookup")["live_orders"]
+    amounts = {"price_sum": money("price"), "freight_sum": money("freight_value"), "gross_sum": gross()}
 
-    def update(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        sums = (
-            batch.join(live, "order_id")
-            .groupBy("month", "order_id")
-            .agg(
-                F.sum(money("price")).alias("price_sum"),
-                F.sum(money("freight_value")).alias("freight_sum"),
-                F.sum(gross()).alias("gross_sum"),
-            )
-        )
-        rows = sums if current is None else current.unionByName(sums)
-        return rows.groupBy("month", "order_id").agg(
-            *[F.sum(c).cast("decimal(38,2)").alias(c) for c in ("price_sum", "freight_sum", "gross_sum")]
-        )
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("month", "order_id").agg(*[F.sum(c).cast("decimal(38,2)").alias(c) for c in amounts])
+
+    per_order = LayeredTable(spark, f"{out_dir}/per_order", summed)
 
     keep_state_on_disk(spark)
     stream = read_feed(spark, lines_dir, "order_lines").dropDuplicates(["order_id", "order_item_id"])
-    _run(stream.writeStream.foreachBatch(_exactly_once(per_order, update)), f"{out_dir}/checkpoint")
-    latest = per_order.latest()
+    priced = lambda batch: summed(batch.join(live, "order_id").select("month", "order_id", *[amount.alias(c) for c, amount in amounts.items()]))
+    _run(stream.writeStream.foreachBatch(_add_layer(per_order, priced)), f"{out_dir}/checkpoint")
+    latest = per_order.read()
     if latest is None:
         return spark.createDataFrame([], "month string, total_orders bigint, product_revenue double, freight_revenue double, gross_revenue double")
     return (
@@ -230,8 +230,10 @@ def review_score_by_category_stream(spark: SparkSession, reviews_dir: str, order
 
     ``order_categories`` holds the distinct (order_id, category) pairs of
     the order lines.  Repeat review rows are dropped in checkpointed state;
-    per-category sums are added batch by batch, exactly once.
+    per-category sums are added batch by batch, exactly once.  The lookup is
+    stored once.
     """
+    order_categories = write_tables(spark, {"order_categories": order_categories}, "lookup", f"{out_dir}/lookup")["order_categories"]
     per_cat = VersionedTable(spark, f"{out_dir}/per_category")
 
     def update(current: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -15,9 +15,12 @@ from marketlens.operators.current_state import merge_into_state, order_current_s
 from marketlens.operators.graph import co_purchase_edges, connected_components, pagerank
 from marketlens.operators.quantiles import exact_quantiles
 from marketlens.plans import approx, graph_jobs
+from marketlens.plans.state_jobs import merge_order_batches, replay_batch
 from marketlens.session import fresh_dir
+from marketlens.sources import tables
 from marketlens.sources.catalog import publish_tables, run_sql
 from marketlens.sources.csv import csv_folder_load, export_csv, read_csv, read_export
+from marketlens.sources.layers import LayeredTable
 from marketlens.streaming import jobs
 from tests.helpers import line, order, table
 
@@ -62,6 +65,66 @@ def test_csv_round_trip_keeps_text(spark):
     assert faithful["r4"] is None and faithful["r5"] is None and faithful["r6"] is None
 
 
+def test_a_layered_table_writes_each_row_a_few_times(spark):
+    path = fresh_dir(spark, "test_layers")
+    summed = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    batch = lambda i: spark.createDataFrame([(f"k{i}", i), ("all", 1)], "k string, n long")
+    for i in range(9):
+        table = LayeredTable(spark, path, summed)
+        table.add(i, batch(i))
+        table.add(i, batch(i))  # a replayed batch
+        assert len(table.layers()) == bin(i + 1).count("1")
+    assert {r.k: r.n for r in table.read().collect()} == {f"k{i}": i for i in range(9)} | {"all": 9}
+    spark.createDataFrame([("all", 100)], "k string, n long").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/b000000009-000000009-v0")
+    assert not table.has_batch(9) and table.read().where("k = 'all'").first().n == 9  # a stopped write is never read
+
+
+def test_order_batches_merge_like_all_at_once_and_resume(spark):
+    rows = [order(f"o{i % 7}", "shipped" if i < 9 else "delivered", carrier="2022-01-03 00:00:00", arrival=None if i < 9 else f"2022-01-{i:02} 00:00:00") for i in range(20)]
+    folder, state = fresh_dir(spark, "test_batches"), fresh_dir(spark, "test_state")
+    paths = [f"{folder}/{i}.parquet" for i in range(5)]
+    for i, path in enumerate(paths):
+        table(spark, "order_headers", rows[4 * i : 4 * i + 4]).write.parquet(path)
+    whole = sorted(map(tuple, order_current_state(table(spark, "order_headers", rows)).collect()))
+    merge_order_batches(spark, paths[:3], state)  # stopped here, then started again with all batches
+    assert sorted(map(tuple, merge_order_batches(spark, paths, state).collect())) == whole
+    assert sorted(map(tuple, replay_batch(spark, paths[1], state).collect())) == whole
+
+
+@pytest.mark.parametrize("steps", [0, 1, 2])
+def test_a_stopped_export_leaves_one_complete_result(spark, monkeypatch, steps):
+    """The job stops before it moves anything, between the two moves, or not at all."""
+    out = fresh_dir(spark, "test_export")
+    export_csv(spark.range(3), out, "x")
+    file_system = tables._hadoop_fs
+
+    class Stopping:
+        left = steps
+
+        def __init__(self, fs):
+            self.fs = fs
+
+        def __getattr__(self, name):
+            return getattr(self.fs, name)
+
+        def rename(self, source, target):
+            if not Stopping.left:
+                raise KeyboardInterrupt
+            Stopping.left -= 1
+            return self.fs.rename(source, target)
+
+    monkeypatch.setattr(tables, "_hadoop_fs", lambda session, path: (Stopping((found := file_system(session, path))[0]), found[1]))
+    if steps < 2:
+        with pytest.raises(KeyboardInterrupt):
+            export_csv(spark.range(5), out, "x")
+    else:
+        export_csv(spark.range(5), out, "x")
+    monkeypatch.undo()
+    assert read_export(spark, out, "x").count() == (5 if steps else 3)
+    export_csv(spark.range(7), out, "x")
+    assert read_export(spark, out, "x").count() == 7
+
+
 def test_csv_folder_load_shares_large_files_between_tasks(spark, tmp_path):
     lines = "".join(f"o{i},{i}\n" for i in range(40_000))
     (tmp_path / "many.2024.csv").write_text("order_id,n\n" + lines)

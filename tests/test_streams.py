@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.session import fresh_dir
 from marketlens.streaming import jobs
-from tests.helpers import order, table
+from tests.helpers import cleaned_table, line, order, table
 
 
 @pytest.fixture
@@ -63,3 +63,11 @@ def test_review_scores_by_category(spark, feed):
     categories = spark.createDataFrame([("o1", "toys"), ("o1", "garden"), ("o2", "toys")], "order_id string, category string")
     found = feed(jobs.review_score_by_category_stream, "order_reviews", [[review("r1", "o1", 5), review("r1", "o1", 5)], [review("r2", "o2", 2), review("r1", "o1", 5), review("r3", "o2", None)]], categories)
     assert rows(found.select("category", "reviews", F.col("avg_score").cast("double"))) == [("garden", 1, 5.0), ("toys", 3, 3.5)]
+
+
+def test_monthly_revenue_adds_each_line_once(spark, feed):
+    orders = cleaned_table(spark, "order_headers", [order("a"), order("b", purchase="2022-02-01 00:00:00"), order("c", "canceled")])
+    first = [line("a", 1, price=10.0, freight=1.0), line("a", 1, price=10.0, freight=1.0), line("c", 1)]
+    second = [line("a", 2, price=5.5), line("b", 1, price=2.0), line("a", 1, price=10.0, freight=1.0)]
+    found = feed(jobs.monthly_revenue_stream, "order_lines", [first, second, [line("b", 2, price=1.0)]], orders)
+    assert rows(found) == [("2022-01", 1, 15.5, 1.0, 16.5), ("2022-02", 1, 3.0, 0.0, 3.0)]
