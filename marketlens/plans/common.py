@@ -19,10 +19,6 @@ from marketlens.operators.cleaning import clean_table, named_products
 from marketlens.schemas import DELIVERED, LIVE_EXCLUDED
 from marketlens.sources.tables import raw_table
 
-# Lookup tables at or below this many rows are broadcast; larger ones join by shuffle.
-BROADCAST_MAX_ROWS = 200_000
-
-
 def cleaned(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """The cleaned tables of a raw folder, in the order asked (lazy plans).
 
@@ -54,14 +50,14 @@ def gross() -> Column:
     return money("price") + money("freight_value")
 
 
-def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its row count is within bound.
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a lookup table without a broadcast hint.
 
-    The count is taken from the lookup itself, so the decision holds at any
-    scale: a lookup that grows past ``max_rows`` is joined by shuffle instead.
+    Spark broadcasts it when its size in bytes, estimated from the files or
+    measured while the query runs, is within
+    ``spark.sql.autoBroadcastJoinThreshold``.  A lookup that outgrows that is
+    joined by shuffle, and planning starts no job of its own.
     """
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
     return big.join(small, on, how)
 
 
