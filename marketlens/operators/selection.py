@@ -16,9 +16,11 @@ text is a row of numbers, six bytes in each.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +43,11 @@ class _Wanted:
     high: float
     before: list[float] = field(default_factory=list)
 
+    @property
+    def range(self) -> tuple:
+        """Equal for wanted rows that lie in one range, which is then counted once."""
+        return self.measure, tuple(self.before), self.low, self.high
+
     def holds(self, numbers: list[Column]) -> Column:
         """Whether a row lies in the range."""
         own = [number == value for number, value in zip(numbers, self.before)]
@@ -93,20 +100,22 @@ def rows_at(df: DataFrame, measures: Sequence[str], positions: Callable[[int], S
 
 def _narrow(df: DataFrame, wanted: list[_Wanted], numbers: dict[str, list[Column]]) -> None:
     """Count the buckets of all ranges in one job, and go on with those that hold the wanted positions."""
+    ranges = {w.range: w for w in wanted}
     entries = []
-    for i, w in enumerate(wanted):
+    for i, w in enumerate(ranges.values()):
         now, *later = numbers[w.measure][len(w.before) :]
-        entry = F.struct(F.lit(i).alias("wanted"), w.bucket(now).alias("bucket"), now.alias("now"), (later[0] if later else F.lit(0.0)).alias("later"))
+        entry = F.struct(F.lit(i).alias("range"), w.bucket(now).alias("bucket"), now.alias("now"), (later[0] if later else F.lit(0.0)).alias("later"))
         entries.append(F.when(F.col(w.measure).isNotNull() & w.holds(numbers[w.measure]), entry))
     counts = (
-        df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")).groupBy("e.wanted", "e.bucket")
+        df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")).groupBy("e.range", "e.bucket")
         .agg(F.count(F.lit(1)).alias("n"), *[f(f"e.{c}").alias(f"{name}_{c}") for c in ("now", "later") for name, f in (("low", F.min), ("high", F.max))])
     )
-    buckets: list[list] = [[] for _ in wanted]
-    for row in counts.orderBy("bucket").collect():
-        buckets[row.wanted].append(row)
-    for w, own in zip(wanted, buckets):
-        for row in own:
+    buckets: dict[tuple, list] = {key: [] for key in ranges}
+    keys = list(ranges)
+    for row in sorted(counts.collect(), key=lambda row: row.bucket):
+        buckets[keys[row.range]].append(row)
+    for w in wanted:
+        for row in buckets[w.range]:
             if w.position <= row.n:
                 break
             w.position -= row.n
@@ -119,20 +128,24 @@ def _narrow(df: DataFrame, wanted: list[_Wanted], numbers: dict[str, list[Column
 def _values(df: DataFrame, wanted: list[_Wanted], numbers: dict[str, list[Column]], tie: str | None) -> list[tuple[float, str]]:
     """The wanted rows from ranges that hold few rows, or equal ones only."""
     text = F.col(tie) if tie else F.lit("")
+    ranges = {w.range: w for w in wanted}
     entries = [
-        F.when(F.col(w.measure).isNotNull() & w.holds(numbers[w.measure]), F.struct(F.lit(i).alias("wanted"), F.col(w.measure).alias("value"), text.alias("text")))
-        for i, w in enumerate(wanted)
+        F.when(F.col(w.measure).isNotNull() & w.holds(numbers[w.measure]), F.struct(F.lit(i).alias("range"), F.col(w.measure).alias("value"), text.alias("text")))
+        for i, w in enumerate(ranges.values())
     ]
     if not entries:
         return []
-    counts = df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")).groupBy("e.wanted", "e.value", "e.text").agg(F.count(F.lit(1)).alias("n"))
-    found: list[tuple[float, str] | None] = [None] * len(wanted)
-    for row in counts.orderBy("wanted", "value", "text").collect():
-        w = wanted[row.wanted]
-        if found[row.wanted] is None and w.position <= row.n:
-            found[row.wanted] = (row.value, row.text)
-        w.position -= row.n
-    return found
+    counts = df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")).groupBy("e.range", "e.value", "e.text").agg(F.count(F.lit(1)).alias("n"))
+    rows: dict[tuple, list] = {key: [] for key in ranges}
+    keys = list(ranges)
+    for row in sorted(counts.collect(), key=lambda row: (math.isnan(row.value), row.value, row.text)):
+        rows[keys[row.range]].append(row)
+
+    def value_at(w: _Wanted) -> tuple[float, str]:
+        place = bisect_left(list(accumulate(row.n for row in rows[w.range])), w.position)
+        return rows[w.range][place].value, rows[w.range][place].text
+
+    return [value_at(w) for w in wanted]
 
 
 def tile_ends(n: int, k: int) -> list[int]:
