@@ -28,20 +28,20 @@ VOCABULARY = "piece_bpe_32k.model"
 #: Documents of one language that the piece probabilities are learned from, about.
 MAX_DOCUMENTS = 4000
 ROUNDS = 3
-#: Longest piece used, in characters.
-LONGEST = 8
 #: Probability of a single character that is no piece, and the least of any piece.
 FLOOR = 1e-7
 UNDETERMINED = "und"
-#: Words scored by a task before its table starts afresh, and counted before they are handed on.
-REMEMBERED = 300_000
+#: Words, and letters in them, that a task scores before its table starts afresh, or counts before it hands them on.
+REMEMBERED, LETTERS = 300_000, 8_000_000
+#: Letters of a word between two rescalings of its sums, few enough for the least chances to stay above zero.
+STRETCH = 24
 
 _LETTERS = re.compile(r"[^\W\d_]+").findall
 
 
 def words_of(text: str | None) -> list[str]:
-    """Runs of letters, lower-cased."""
-    return _LETTERS(text.lower()) if text else []
+    """Runs of letters, lower-cased, each after a space."""
+    return [f" {word}" for word in _LETTERS(text.lower())] if text else []
 
 
 def read_pieces(path: str) -> list[str]:
@@ -50,7 +50,7 @@ def read_pieces(path: str) -> list[str]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).replace("▁", " ").lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= LONGEST and p.strip().isalpha() and " " not in p[1:])
+    return sorted(p for p in pieces if p.strip().isalpha() and " " not in p[1:])
 
 
 #: Base of the polynomial that names a run of characters by a 64-bit number.
@@ -65,78 +65,98 @@ def _name(piece: str) -> int:
 
 
 class Segmenter:
-    """Forward and backward sums over all ways to cut words into pieces, for many words at once."""
+    """Forward and backward sums over all ways to cut words into pieces, for many equally long words at once.
+
+    Words are gone through in stretches.  After each one the sums are divided
+    by the last of them, so that words of any length keep their precision.
+    """
 
     def __init__(self, pieces: list[str], chances: np.ndarray) -> None:
         names = np.array([_name(piece) for piece in pieces], np.uint64)
         self.order = np.argsort(names)
         self.names = names[self.order]
-        self.chances = np.vstack([chances, np.full((1, chances.shape[1]), FLOOR), np.zeros((1, chances.shape[1]))])
-        self.single, self.none = len(pieces), len(pieces) + 1
-
-    def lattice(self, words: list[str]) -> np.ndarray:
-        """Piece ids (words x end x length) of equally long words; what is no piece has chance 0."""
-        n = len(words[0])
-        letters = np.array(words, f"<U{n}").view(np.uint32).reshape(len(words), n).astype(np.uint64)
-        ids = np.full((len(words), n, LONGEST), self.none, np.int32)
-        names = np.zeros((len(words), n + 1), np.uint64)
-        for size in range(1, min(LONGEST, n) + 1):
-            names = names[:, :-1] * _BASE + letters[:, size - 1 :]
-            place = np.minimum(np.searchsorted(self.names, names), self.single - 1)
-            ids[:, size - 1 :, size - 1] = np.where(self.names[place] == names, self.order[place], self.single if size == 1 else self.none)
-        return ids
-
-    def forward(self, ids: np.ndarray) -> np.ndarray:
-        """Summed probabilities of all ways to reach each position of each word."""
-        count, n, _ = ids.shape
-        sums = np.zeros((n + 1, count, self.chances.shape[1]))
-        sums[0] = 1
-        for end in range(1, n + 1):
-            for size in range(1, min(LONGEST, end) + 1):
-                sums[end] += sums[end - size] * self.chances[ids[:, end - 1, size - 1]]
+        self.chances = np.vstack([chances, np.full((1, chances.shape[1]), FLOOR)])
+        self.single = len(pieces)
+        self.longest = max(map(len, pieces))
+
+    def steps(self, letters: np.ndarray, start: int) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(end, size, words, pieces) for the pieces that end in the stretch from ``start``, by end."""
+        first = max(0, start - self.longest + 1)
+        window = letters[:, first : start + STRETCH]
+        names = np.zeros((len(window), window.shape[1] + 1), np.uint64)
+        found = []
+        for size in range(1, min(self.longest, window.shape[1]) + 1):
+            names = names[:, :-1] * _BASE + window[:, size - 1 :]
+            skipped = max(0, start - first - size + 1)
+            ending = names[:, skipped:]
+            place = np.minimum(np.searchsorted(self.names, ending), self.single - 1)
+            known = self.names[place] == ending
+            pieces = np.where(known, self.order[place], self.single)
+            for column in range(ending.shape[1]) if size == 1 else np.flatnonzero(known.any(0)):
+                words = np.arange(len(window)) if size == 1 else np.flatnonzero(known[:, column])
+                found.append((int(column) + skipped + size - 1 + first - start, size, words, pieces[words, column]))
+        return sorted(found, key=lambda step: step[:2])
+
+    def forward(self, steps: list, before: np.ndarray, length: int) -> np.ndarray:
+        """Summed chances of all ways to reach each position of a stretch, after those of the positions before it."""
+        sums = np.concatenate([before, np.zeros((length, *before.shape[1:]))])
+        for end, size, words, pieces in steps:
+            at = self.longest + end
+            sums[at, words] += sums[at - size, words] * self.chances[pieces]
         return sums
 
+    def _beginning(self, count: int) -> np.ndarray:
+        before = np.zeros((self.longest, count, self.chances.shape[1]))
+        before[-1] = 1
+        return before
+
     def scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language."""
-        out = np.empty((len(words), self.chances.shape[1]))
-        for places, part in by_length(words):
-            out[places] = np.log(np.maximum(self.forward(self.lattice(part))[-1], 1e-300))
+        out = np.zeros((len(words), self.chances.shape[1]))
+        for places, letters in by_length(words):
+            before = self._beginning(len(places))
+            for start in range(0, letters.shape[1], STRETCH):
+                sums = self.forward(self.steps(letters, start), before, min(STRETCH, letters.shape[1] - start))
+                out[places] += np.log(sums[-1])
+                before = sums[-self.longest :] / sums[-1]
         return out
 
     def expected(self, words: list[str], weights: np.ndarray) -> np.ndarray:
         """Expected number of uses of each piece, given how often each language has each word."""
         total = np.zeros_like(self.chances)
-        for places, part in by_length(words):
-            ids = self.lattice(part)
-            n = ids.shape[1]
-            ahead = self.forward(ids)
-            back = np.zeros_like(ahead)
-            back[n] = weights[places] / np.maximum(ahead[n], 1e-300)
-            for end in range(n, 0, -1):
-                for size in range(1, min(LONGEST, end) + 1):
-                    piece = ids[:, end - 1, size - 1]
-                    through = self.chances[piece] * back[end]
-                    np.add.at(total, piece, through * ahead[end - size])
-                    back[end - size] += through
+        for places, letters in by_length(words):
+            n = letters.shape[1]
+            befores, scales = [self._beginning(len(places))], []
+            for start in range(0, n, STRETCH):
+                sums = self.forward(self.steps(letters, start), befores[-1], min(STRETCH, n - start))
+                scales.append(sums[-1])
+                befores.append(sums[-self.longest :] / sums[-1])
+            after = np.zeros_like(befores[0])
+            after[-1] = weights[places]
+            for start, before, scale in reversed(list(zip(range(0, n, STRETCH), befores, scales))):
+                length = min(STRETCH, n - start)
+                steps = self.steps(letters, start)
+                ahead = self.forward(steps, before, length)
+                back = np.zeros_like(ahead)
+                back[-self.longest :] = after / scale
+                for end, size, rows, pieces in reversed(steps):
+                    at = self.longest + end
+                    through = self.chances[pieces] * back[at, rows]
+                    np.add.at(total, pieces, through * ahead[at - size, rows])
+                    back[at - size, rows] += through
+                after = back[: self.longest]
         return total[: self.single]
 
 
-#: Longer runs of letters are scored in parts of this size.
-PART = 24
-
-
-def by_length(words: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
+def by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and letters (words x length) of equally long words, some 500,000 letters at a time."""
     sizes = np.array([len(word) for word in words])
     for size in np.unique(sizes):
         places = np.flatnonzero(sizes == size)
-        for start in range(0, len(places), 20_000):
-            part = places[start : start + 20_000]
-            yield part, [words[i] for i in part]
-
-
-def parts_of(words: list[str]) -> list[str]:
-    """Words with a leading space, those over ``PART`` letters in several parts."""
-    return [part for word in words for part in ([" " + word] if len(word) <= PART else [word[i : i + PART] for i in range(0, len(word), PART)])]
+        step = max(1, 500_000 // size)
+        for start in range(0, len(places), step):
+            part = places[start : start + step]
+            yield part, np.array([words[i] for i in part], f"<U{size}").view(np.uint32).reshape(len(part), size).astype(np.uint64)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,11 +171,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts.clear()
         return out
 
+    letters = 0
     for part in slices(batches):
         for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
-            for word, n in Counter(parts_of(words_of(text))).items():
+            for word, n in Counter(words_of(text)).items():
+                if (lang, word) not in counts:
+                    letters += len(word)
                 counts[lang, word] += n
-        if len(counts) > REMEMBERED:
+        if len(counts) > REMEMBERED or letters > LETTERS:
+            letters = 0
             yield flush()
     yield flush()
 
@@ -215,13 +239,16 @@ def identify(documents: DataFrame, pieces: list[str], languages: list[str], chan
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = Segmenter(*shared.value)
         places: dict[str, int] = {}
+        letters = 0
         table = np.empty((REMEMBERED, len(languages)))
         for part in slices(batches):
-            split = [parts_of(words_of(text)) if languages else [] for text in part.column("text").to_pylist()]
+            split = [words_of(text) if languages else [] for text in part.column("text").to_pylist()]
             fresh = list(set().union(*split).difference(places))
-            if len(places) + len(fresh) > len(table):
+            letters += sum(map(len, fresh))
+            if len(places) + len(fresh) > len(table) or letters > LETTERS:
                 places.clear()
                 fresh = list(set().union(*split))
+                letters = sum(map(len, fresh))
                 table = np.empty((max(REMEMBERED, len(fresh)), len(languages)))
             if fresh:
                 table[len(places) : len(places) + len(fresh)] = segmenter.scores(fresh)
