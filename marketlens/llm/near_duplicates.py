@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import written
+from marketlens.llm.tables import free_name, written
 from marketlens.llm.text import runs, shingles, slices, text_bytes, word_hashes
 from marketlens.operators.graph import connected_components
 
@@ -256,7 +256,7 @@ def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     Documents without words are in no class and stay.
     """
-    key = "_near_duplicate_key"
+    key, copy = free_name(documents, "_near_duplicate_key"), free_name(documents, "_copy")
     found = near_duplicates(documents, width, percent)
     alone = found.where("n_shingles = 0").select(F.col("row_key").alias(key))
     least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
@@ -265,7 +265,7 @@ def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) ->
     extra = Window.partitionBy(key).orderBy(F.lit(1))
     wordless = keyed.join(alone.distinct(), key, "left_semi")
     return wordless.select(documents.columns).unionByName(
-        keyed.join(first, key, "left_semi").withColumn("_copy", F.row_number().over(extra)).where("_copy = 1").select(documents.columns)
+        keyed.join(first, key, "left_semi").withColumn(copy, F.row_number().over(extra)).where(F.col(copy) == 1).select(documents.columns)
     )
 
 

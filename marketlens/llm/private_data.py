@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import written
+from marketlens.llm.tables import free_name, written
 from marketlens.llm.text import slices
 from marketlens.session import checkpoint_root
 
@@ -97,11 +97,34 @@ def identifier_like(text: str, known: list[Span]) -> list[tuple[int, int]]:
     return found
 
 
-def contexts(text: str, start: int, end: int) -> list[str]:
-    """The lexical patterns around a span: two words before it, and one on either side."""
-    before = [w.strip(".,;:!?()\"'").lower() for w in text[max(0, start - 60) : start].split()[-2:]]
-    after = [w.strip(".,;:!?()\"'").lower() for w in text[end : end + 30].split()[:1]]
-    return ([" ".join(before) + " _"] if len(before) == 2 else []) + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
+def _word_before(text: str, end: int, ends: set[int]) -> tuple[int, int]:
+    while end > 0 and text[end - 1].isspace():
+        end -= 1
+    start = max(0, end - 1)
+    while start > 0 and not text[start - 1].isspace() and start not in ends:
+        start -= 1
+    return start, end
+
+
+def contexts(text: str, spans: list[tuple[int, int]]) -> list[list[str]]:
+    """The lexical patterns around each span: two words before it, and one on either side.
+
+    Words end at white space and at the edges of other spans, and count whole
+    whatever their length.
+    """
+    starts, ends, found = {a for a, _ in spans}, {b for _, b in spans}, []
+    for start, end in spans:
+        near = _word_before(text, start, ends)
+        words = [text[a:b].strip(".,;:!?()\"'").lower() for a, b in (_word_before(text, near[0], ends), near) if a < b]
+        first = end
+        while first < len(text) and text[first].isspace():
+            first += 1
+        last = first
+        while last < len(text) and not text[last].isspace() and (last == first or last not in starts):
+            last += 1
+        after = text[first:last].strip(".,;:!?()\"'").lower()
+        found.append(([" ".join(words) + " _"] if len(words) == 2 else []) + ([f"{words[-1]} _ {after}"] if words and first < last else []))
+    return found
 
 
 _SPAN = "array<struct<start:int,end:int,kind:string>>"
@@ -118,7 +141,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = known_formats(text)
             near = [*known, *((a, b, None) for a, b in identifier_like(text, known))]
             spans.append([{"start": a, "end": b, "kind": kind} for a, b, kind in known])
-            strings.append([{"start": a, "end": b, "kind": kind, "value": text[a:b].lower(), "patterns": contexts(text, a, b)} for a, b, kind in near])
+            around = contexts(text, [(a, b) for a, b, _ in near])
+            strings.append([{"start": a, "end": b, "kind": kind, "value": text[a:b].lower(), "patterns": own} for (a, b, kind), own in zip(near, around)])
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id"), part.column("row_key"), pa.array(spans, pa.list_(span)), pa.array(strings, pa.list_(string))],
             ["doc_id", "row_key", "base", "strings"],
@@ -175,14 +199,14 @@ def _joined(spans):
 def redact(documents: DataFrame) -> DataFrame:
     """``documents`` with every span of personal data replaced by its kind in angle brackets."""
     spans = find_private_data(documents).select("row_key", F.concat("base", "found").alias("spans")).where(F.size("spans") > 0).dropDuplicates(["row_key"])
-    key = "_private_row_key"
-    joined = documents.withColumn(key, F.xxhash64("doc_id", "text")).join(spans.withColumnsRenamed({"row_key": key, "spans": "_private_spans"}), key, "left")
+    key, own = free_name(documents, "_private_row_key"), free_name(documents, "_private_spans")
+    joined = documents.withColumn(key, F.xxhash64("doc_id", "text")).join(spans.withColumnsRenamed({"row_key": key, "spans": own}), key, "left")
 
     @F.pandas_udf("string")
     def cover(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([_cover(text, own) if own is not None else text for text, own in zip(texts, spans)], dtype=object)
 
-    text = F.when(F.col("_private_spans").isNull(), F.col("text")).otherwise(cover("text", "_private_spans"))
+    text = F.when(F.col(own).isNull(), F.col("text")).otherwise(cover("text", own))
     return joined.withColumn("text", text).select(documents.columns)
 
 

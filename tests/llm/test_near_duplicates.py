@@ -3,7 +3,7 @@
 import random
 import re
 
-from marketlens.llm.near_duplicates import near_duplicates
+from marketlens.llm.near_duplicates import keep_one_of_each, near_duplicates
 
 
 def shingle_set(text, width):
@@ -49,3 +49,9 @@ def test_classes_equal_brute_force(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(df).collect() == []
+
+
+def test_columns_of_any_name_are_kept(spark):
+    names = ["doc_id", "text", "_copy", "_near_duplicate_key"]
+    rows = spark.createDataFrame([(1, "one two", 7, "x"), (2, "one two", 8, "y"), (3, "", 9, "z")], names)
+    assert sorted(map(tuple, keep_one_of_each(rows).collect())) == [(1, "one two", 7, "x"), (3, "", 9, "z")]

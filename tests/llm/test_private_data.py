@@ -3,7 +3,7 @@
 import random
 import re
 
-from marketlens.llm.private_data import find_private_data, identifier_like, known_formats, passes_luhn, redact, trusted_patterns
+from marketlens.llm.private_data import contexts, find_private_data, identifier_like, known_formats, passes_luhn, redact, trusted_patterns
 
 
 def plain_search(text):
@@ -61,6 +61,25 @@ def test_context_reveals_grouped_numbers(spark):
     assert texts[100] == "please call desk <phone> today"
 
 
+def test_long_neighbours_count_whole():
+    """Words and number are made up."""
+    long = "a" * 70
+    text = f"call {long} 55501-77 {long}b, then 55501-78,55501-79"
+    spans = [(76, 84), (text.index("55501-78"), text.index("55501-78") + 8), (text.index("55501-79"), len(text))]
+    assert contexts(text, spans) == [
+        [f"call {long} _", f"{long} _ {long}b"],
+        [f"{long}b then _", "then _ "],
+        ["55501-78  _"],
+    ]
+
+
+def test_columns_of_any_name_are_kept(spark):
+    """The address is made up."""
+    names = ["doc_id", "text", "_private_row_key", "_private_spans", "_PRIVATE_SPANS_"]
+    rows = spark.createDataFrame([(1, "to me@b.example.org", 2, "x", 3.0)], names)
+    assert [tuple(r) for r in redact(rows).collect()] == [(1, "to <email>", 2, "x", 3.0)] and redact(rows).columns == names
+
+
 def test_trust_spreads_to_the_end_of_a_chain(spark):
     """Made-up strings: each pattern is trusted once the one before it has revealed a string of both."""
     rows = [("0", "seed8", "phone")] + [(str(k), f"seed{i}", "phone") for k in range(6) for i in range(8)]
