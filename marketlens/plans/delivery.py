@@ -6,7 +6,7 @@ as wide decimals and divided exactly, so a mean of 36 hours is 1.5 days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.exact import (
@@ -244,6 +244,36 @@ def review_response_time(reviews: DataFrame) -> DataFrame:
     ).orderBy("month")
 
 
+def delivery_promise_by_lane(orders: DataFrame, lines: DataFrame, sellers: DataFrame, buyers: DataFrame, kept: int = 90) -> DataFrame:
+    """Per seller-state to customer-state lane: the promise made, how often it held, and the one to make.
+
+    The new promise is the least number of whole days within which at least
+    ``kept`` percent of the lane's deliveries arrived.  Deliveries are counted
+    per lane and day first, so the running count sees one row per day instead
+    of one per delivery.
+    """
+    timed = orders.where(is_delivered() & F.col(PURCHASE).isNotNull() & F.col(ARRIVAL).isNotNull() & F.col(ESTIMATE).isNotNull())
+    bought = timed.join(buyers.select("customer_id", "customer_state"), "customer_id").select("order_id", "customer_state", PURCHASE, ARRIVAL, ESTIMATE)
+    sold = lookup_join(lines.select("order_id", "seller_id"), sellers.select("seller_id", "seller_state"), "seller_id").select("order_id", "seller_state")
+    deliveries = bought.join(sold.distinct(), "order_id").distinct()
+    needed = F.greatest(F.lit(0), F.ceil(_span(PURCHASE, ARRIVAL) / F.lit(MICROS_PER_DAY)))
+    lane = ["seller_state", "customer_state"]
+    per_day = deliveries.groupBy(*lane, needed.alias("days")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(wide(_span(PURCHASE, ESTIMATE))).alias("promised"), F.count_if(F.col(ARRIVAL) <= F.col(ESTIMATE)).alias("on_time")
+    )
+    whole = Window.partitionBy(*lane)
+    reached = F.sum("n").over(whole.orderBy("days")) * 100 >= F.sum("n").over(whole) * kept
+    return (
+        per_day.withColumn("reached", reached).groupBy(*lane)
+        .agg(F.sum("n").alias("deliveries"), F.sum("promised").alias("promised"), F.sum("on_time").alias("on_time"), F.min(F.when(F.col("reached"), F.col("days"))).alias("new_promise_days"))
+        .select(
+            *lane, "deliveries", mean_duration(F.col("promised"), F.col("deliveries"), MICROS_PER_DAY, 2).alias("promised_days"),
+            percent(F.col("on_time"), F.col("deliveries"), 2).alias("kept_pct"), "new_promise_days",
+        )
+        .orderBy(*lane)
+    )
+
+
 # ---- jobs over a raw folder -------------------------------------------------
 
 
@@ -319,3 +349,7 @@ def review_response_time_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_dispatch_sla_job(spark: SparkSession, folder: str) -> DataFrame:
     return seller_dispatch_sla(*cleaned(spark, folder, "merchants", "order_lines", "order_headers"))
+
+
+def delivery_promise_by_lane_job(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery_promise_by_lane(*cleaned(spark, folder, "order_headers", "order_lines", "merchants", "buyers"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.exact import MICROS_PER_DAY, cents, duration_micros, mean_money, money, percent, rounded_ratio
 from marketlens.operators.selection import add_tiles
-from marketlens.plans.common import cleaned, gross, is_delivered, is_live, lookup_join, month_of
+from marketlens.plans.common import categories, cleaned, gross, is_delivered, is_live, lookup_join, month_of
 from marketlens.plans.facts import buyer_orders, delivered_lines
 from marketlens.session import checkpoint_root
 from marketlens.sources.catalog import write_tables
@@ -419,6 +419,31 @@ def seller_scorecard(sellers: DataFrame, lines: DataFrame, orders: DataFrame, re
     )
 
 
+def seller_peer_audit(lines: DataFrame, reviews: DataFrame, cats: DataFrame) -> DataFrame:
+    """Each seller's mean review score beside that of other sellers of the same categories, highest revenue first.
+
+    A review counts once for each seller and category of its order.  Peers'
+    sums are the category's less the seller's own, so no rating meets the
+    ratings of others.  Sellers whose categories nobody else sells are left out.
+    """
+    scores = (
+        reviews.where(F.col("review_score").isNotNull()).select("review_id", "order_id", "review_score").dropDuplicates(["review_id", "order_id"])
+        .groupBy("order_id").agg(F.sum("review_score").alias("score"), F.count(F.lit(1)).alias("n"))
+    )
+    sold = lookup_join(lines.select("order_id", "seller_id", "product_id"), cats, "product_id").select("order_id", "seller_id", "category").distinct()
+    own = sold.join(scores, "order_id").groupBy("seller_id", "category").agg(F.sum("score").alias("score"), F.sum("n").alias("n"))
+    every = own.groupBy("category").agg(F.sum("score").alias("all_score"), F.sum("n").alias("all_n"))
+    peers = own.join(every, "category").where(F.col("all_n") > F.col("n"))
+    peer_mean = (F.col("all_score") - F.col("score")) / (F.col("all_n") - F.col("n"))
+    rated = peers.groupBy("seller_id").agg(
+        F.sum("n").alias("ratings"), (F.sum("score") / F.sum("n")).alias("avg_score"), (F.sum(peer_mean * F.col("n")) / F.sum("n")).alias("peer_score")
+    )
+    revenue = lines.groupBy("seller_id").agg(F.sum(money("price")).cast("double").alias("revenue"))
+    return rated.join(revenue, "seller_id").select(
+        "seller_id", "ratings", "avg_score", "peer_score", (F.lit(100) * F.col("avg_score") / F.col("peer_score")).alias("pct_of_peers"), "revenue"
+    ).orderBy(F.col("revenue").desc(), "seller_id")
+
+
 # ---- jobs over a raw folder -------------------------------------------------
 
 
@@ -462,3 +487,8 @@ def repeat_purchase_interval_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def lapsed_buyers_job(spark: SparkSession, folder: str) -> DataFrame:
     return lapsed_buyers(*cleaned(spark, folder, "buyers", "order_headers", "order_lines"))
+
+
+def seller_peer_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    lines, reviews, products, names = cleaned(spark, folder, "order_lines", "order_reviews", "catalog_products", "category_names")
+    return seller_peer_audit(lines, reviews, categories(products, names))
