@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.exact import cents, mean_money, money, percent, percent_money, rounded_ratio
-from marketlens.plans.common import categories, cleaned, gross, is_live
+from marketlens.plans.common import categories, cleaned, gross, is_live, lookup_join
+from marketlens.session import checkpoint_root
 
 
 def product_sales(lines: DataFrame) -> DataFrame:
@@ -257,6 +258,36 @@ def category_seasonality_index(orders: DataFrame, lines: DataFrame, cats: DataFr
     ).orderBy("category", "month_of_year")
 
 
+def local_supply_gaps(orders: DataFrame, lines: DataFrame, buyers: DataFrame, sellers: DataFrame, cats: DataFrame) -> DataFrame:
+    """What each customer state buys per category, how much of it from sellers of the same state, and how many those are.
+
+    A line counts once for each customer of its order.  ``local_sellers``
+    counts sellers located in the state that sold the category to anyone.
+    Item rows are summed per order, seller and category before they meet the buyers.
+    """
+    checkpoint_root(lines.sparkSession)
+    sold = (
+        lookup_join(lines.select("order_id", "seller_id", "product_id", "price"), cats, "product_id")
+        .groupBy("order_id", "seller_id", "category").agg(F.count(F.lit(1)).alias("items"), F.sum(money("price")).alias("revenue"))
+    )
+    sold = lookup_join(sold, sellers.select("seller_id", "seller_state"), "seller_id")
+    bought = orders.select("order_id", "customer_id").distinct().join(buyers.select("customer_id", "customer_state"), "customer_id")
+    flows = sold.join(bought, "order_id").groupBy("customer_state", "category", "seller_state", "seller_id").agg(
+        F.sum("items").alias("items"), F.sum("revenue").alias("revenue")
+    ).checkpoint()
+    local = flows.groupBy(F.col("seller_state").alias("customer_state"), "category").agg(F.count_distinct("seller_id").alias("local_sellers"))
+    own = F.when(F.col("seller_state") == F.col("customer_state"), F.col("items")).otherwise(0)
+    return (
+        flows.groupBy("customer_state", "category").agg(F.sum("items").alias("items"), F.sum("revenue").alias("revenue"), F.sum(own).alias("local"))
+        .join(local, ["customer_state", "category"], "left")
+        .select(
+            "customer_state", "category", "items", F.col("revenue").cast("double").alias("revenue"),
+            rounded_ratio(F.col("local") * F.lit(100), F.col("items"), 2).alias("local_pct"), F.coalesce("local_sellers", F.lit(0)).cast("long").alias("local_sellers"),
+        )
+        .orderBy("customer_state", "category")
+    )
+
+
 # ---- jobs over a raw folder -------------------------------------------------
 
 
@@ -313,3 +344,9 @@ def category_seasonality_index_job(spark: SparkSession, folder: str) -> DataFram
     lines, cats = _lines_and_categories(spark, folder)
     (orders,) = cleaned(spark, folder, "order_headers")
     return category_seasonality_index(orders, lines, cats)
+
+
+def local_supply_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    lines, cats = _lines_and_categories(spark, folder)
+    orders, buyers, sellers = cleaned(spark, folder, "order_headers", "buyers", "merchants")
+    return local_supply_gaps(orders, lines, buyers, sellers, cats)

@@ -1,8 +1,8 @@
-"""The order table, address periods, lane promises and seller audits on small made-up orders."""
+"""The order table, address periods, lane promises, seller audits and local supply on small made-up orders."""
 
 import datetime as dt
 
-from marketlens.plans import delivery, marts, people
+from marketlens.plans import catalogue, delivery, marts, people
 from tests.helpers import cleaned_table, line, order
 
 
@@ -48,3 +48,12 @@ def test_sellers_are_compared_with_others_of_their_categories(spark):
     reviews = cleaned_table(spark, "order_reviews", [(o, o, s, None, None, "2022-01-22 00:00:00", "2022-01-23 00:00:00") for o, s in (("a", 2), ("b", 4), ("c", 1), ("d", 1))])
     cats = spark.createDataFrame([("p1", "toys"), ("p2", "books")], "product_id string, category string")
     assert rows(people.seller_peer_audit(lines, reviews, cats)) == [("s1", 1, 2.0, 4.0, 50.0, 20.0), ("s2", 1, 4.0, 2.0, 200.0, 15.0)]
+
+
+def test_local_sellers_count_whoever_bought(spark):
+    orders = cleaned_table(spark, "order_headers", [order("a", customer="c1"), order("a", "shipped", customer="c1"), order("b", customer="c2")])
+    lines = cleaned_table(spark, "order_lines", [line("a", 1), line("a", 2, seller="s2"), line("a", 3, seller="s2"), line("b", 1), line("b", 2, product="lost")])
+    buyers = cleaned_table(spark, "buyers", [("c1", "p", 1, "x", "SP"), ("c2", "q", 1, "x", "RJ")])
+    sellers = cleaned_table(spark, "merchants", [("s1", 1, "x", "SP"), ("s2", 1, "x", "BA")])
+    cats = spark.createDataFrame([("p1", "toys")], "product_id string, category string")
+    assert rows(catalogue.local_supply_gaps(orders, lines, buyers, sellers, cats)) == [("RJ", "toys", 1, 10.0, 0.0, 0), ("SP", "toys", 3, 30.0, 33.33, 1)]
