@@ -34,6 +34,7 @@ from marketlens.operators.current_state import latest_snapshots
 from marketlens.operators.quantiles import scalars
 from marketlens.plans.common import categories, cleaned, gross, is_delivered, is_live, month_of
 from marketlens.plans.delivery import haversine_km
+from marketlens.sources.catalog import write_tables
 from marketlens.sources.tables import raw_table
 
 PURCHASE = "order_purchase_timestamp"
@@ -112,12 +113,6 @@ NUMERIC = ["n_lines", "n_products", "n_sellers", "price_sum", "freight_sum", "we
 STATES = ["customer_state", "seller_state"]
 
 
-def _pipeline(numeric: list[str], estimator) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in STATES]
-    assembler = VectorAssembler(inputCols=numeric + [f"{c}_ix" for c in STATES], outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[*indexers, assembler, estimator])
-
-
 def _fill(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.fillna(0.0, subset=cols).fillna("unknown", subset=STATES)
 
@@ -162,17 +157,33 @@ def add_track_records(examples: DataFrame, cols: list[str], prior_weight: float
     return out.drop("bought"), ["track_all", *(f"track_{c}" for c in cols)]
 
 
-def _train_and_score(examples: DataFrame, numeric: list[str], estimator, keys: list[str], out: str,
-                     regression: bool = False, track: list[str] | None = None) -> DataFrame:
-    examples = _fill(examples, numeric)
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the session's shared folder and read back."""
+    return write_tables(rows.sparkSession, {name: rows}, "models")[name]
+
+
+def feature_points(examples: DataFrame, numeric: list[str], keys: list[str], track: list[str] | None = None) -> DataFrame:
+    """Stored (keys, label, features) rows of all examples, in about as many partitions as the session has cores.
+
+    Every level of every tree is a pass over the training rows.  Stored, they
+    come without the joins that made them, and in few partitions a pass costs
+    what its rows cost rather than what starting its tasks does.
+    """
+    examples = _stored(_fill(examples, numeric), "examples")
+    indexer = StringIndexer(inputCols=STATES, outputCols=[f"{c}_ix" for c in STATES], handleInvalid="keep")
+    states = indexer.fit(examples.where(~is_holdout()))
     if track:
-        examples, extra = add_track_records(examples.cache(), track)
+        examples, extra = add_track_records(examples, track)
         numeric = numeric + extra
-    examples = examples.cache()
-    train = examples.where(~is_holdout())
-    test = examples.where(is_holdout())
-    model = _pipeline(numeric, estimator).fit(train)
-    scored = model.transform(test)
+    assembler = VectorAssembler(inputCols=numeric + indexer.getOutputCols(), outputCol="features", handleInvalid="keep")
+    points = assembler.transform(states.transform(examples)).select(*keys, "label", "features")
+    return _stored(points.repartition(points.sparkSession.sparkContext.defaultParallelism), "points")
+
+
+def _train_and_score(examples: DataFrame, numeric: list[str], estimator, keys: list[str], out: str,
+                     regression: bool = False, track: list[str] | None = None) -> DataFrame:
+    points = feature_points(examples, numeric, keys, track)
+    scored = estimator.fit(points.where(~is_holdout())).transform(points.where(is_holdout()))
     value = F.col("prediction") if regression else vector_to_array("probability")[1]
     return scored.select(*keys, value.cast("double").alias(out))
 

@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from marketlens.operators.cleaning import dedupe_table
@@ -60,6 +61,24 @@ def test_track_records_hold_only_earlier_outcomes(spark):
     assert got == {"a": (0, 0), "0": (0, 0), "b": (0, 0), "c": (1, 1), "d": (0.5, 0.5), "e": (0.75, 0.75)}
 
 
+def test_trees_train_on_all_rows_in_few_partitions(spark):
+    seen = []
+
+    class Watched(GBTRegressor):
+        def fit(self, dataset, params=None):
+            states = dataset.schema["features"].metadata["ml_attr"]["attrs"]["nominal"]
+            seen.append((dataset.rdd.getNumPartitions(), dataset.count(), len(states)))
+            return super().fit(dataset, params)
+
+    # Made-up orders over many partitions; ids that start with 0, 1 or 2 are held out.
+    rows = [(f"{i % 10}-{i}", float(i % 7), float(i % 7 > 3), "SP" if i % 2 else None, "RJ") for i in range(500)]
+    examples = spark.createDataFrame(rows, "order_id string, x double, label double, customer_state string, seller_state string").repartition(64)
+    found = models._train_and_score(examples, ["x"], Watched(maxIter=2, maxDepth=2), ["order_id"], "guess", regression=True)
+    partitions, trained, states = seen[0]
+    assert partitions <= spark.sparkContext.defaultParallelism and (trained, states) == (350, 2)
+    assert {r.order_id: round(r.guess, 6) for r in found.collect()} == {r[0]: r[2] for r in rows if r[0][0] in "012"}
+
+
 def test_delivery_days_regression_beats_median(spark, folder):
     pred = models.delivery_days_regression_job(spark, folder)
     (orders,) = cleaned(spark, folder, "order_headers")
