@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.byte_pairs import decode_documents, default_ranks, encode_documents
+from marketlens.llm.byte_pairs import default_ranks, encode_and_decode
 from marketlens.llm.decontaminate import remove_contaminated
 from marketlens.llm.near_duplicates import keep_one_of_each
 from marketlens.llm.private_data import redact
@@ -45,8 +45,7 @@ def cover_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, checked by decoding them: doc_id, ids, n_tokens, n_bytes."""
-    ranks = default_ranks()
-    return decode_documents(encode_documents(docs, ranks), ranks).select(
+    return encode_and_decode(docs, default_ranks()).select(
         "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.octet_length("decoded").cast("long").alias("n_bytes")
     )
 

@@ -211,6 +211,23 @@ def decode_documents(encoded: DataFrame, rank_path: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded binary")
 
 
+def encode_and_decode(documents: DataFrame, rank_path: str) -> DataFrame:
+    """(doc_id, ids, decoded) for every row: its text as ids, and the bytes these ids stand for.
+
+    Gives what ``decode_documents`` makes of ``encode_documents``, in one pass:
+    a task then needs one Python worker with one vocabulary instead of two.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = _made(Encoder, rank_path, shared), _made(Decoder, rank_path, shared)
+        for part in slices(batches):
+            ids = pa.array(encoder.encode([text or "" for text in part.column("text").to_pylist()]), pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, decoder.decode(ids).cast(pa.binary())], ["doc_id", "ids", "decoded"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary, decoded binary")
+
+
 def default_ranks() -> str:
     """The rank file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
@@ -220,7 +237,7 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Number of ids, their digest and the digest of the decoded bytes for every document."""
     ranks = default_ranks()
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    return decode_documents(encode_documents(documents, ranks), ranks).select(
+    return encode_and_decode(documents, ranks).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

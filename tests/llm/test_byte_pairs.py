@@ -4,7 +4,8 @@ import random
 
 import tiktoken
 
-from marketlens.llm.byte_pairs import Encoder, decode_documents, default_ranks, encode_documents, read_ranks
+import corpus_pipeline
+from marketlens.llm.byte_pairs import Encoder, decode_documents, default_ranks, encode_and_decode, encode_documents, read_ranks
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -28,6 +29,17 @@ def test_ids_equal_the_library(spark):
         assert bytes(got[i].decoded) == (text or "").encode()
 
 
+def test_one_pass_encodes_and_decodes(spark):
+    # Made-up texts; ids repeat or are missing.
+    rows = spark.createDataFrame([(1, "it's we'LL 漢"), (1, None), (None, ""), (2, "ßéñ\t 12")], "doc_id long, text string")
+    path = default_ranks()
+    both = encode_and_decode(rows, path)
+    plain = lambda df: sorted((str(r.doc_id), bytes(r.ids), bytes(r.decoded)) for r in df.collect())
+    assert plain(both) == plain(decode_documents(encode_documents(rows, path), path))
+    stage = corpus_pipeline.encode_tokens(spark, rows, "")
+    assert stage._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_perfect_hash_fills_every_slot():
     ranks = read_ranks(default_ranks())
     assert sorted(Encoder(ranks).hash.keys) == sorted(ranks)
