@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.exact import MICROS_PER_DAY, duration_micros
-from marketlens.operators.cleaning import clean_table, dedupe_table, impute_median
+from marketlens.operators.cleaning import clean_table, coerce_timestamps, dedupe_table, impute_median
 from marketlens.operators.current_state import latest_snapshots
 from marketlens.operators.quantiles import scalars
 from marketlens.plans.common import categories, cleaned, gross, is_delivered, is_live, month_of
@@ -58,28 +58,28 @@ def purchase_features(orders: DataFrame, lines: DataFrame, products: DataFrame,
     Order rows are reduced to each order's most advanced snapshot; item
     rows are summed per order; the seller side uses the order's seller with
     the most items; areas come from zip centres when ``zips`` is given.
+
+    Distinct products and sellers are counted in separate groupings, as two
+    distinct counts in one would copy every item row for each of them.
     """
     current = latest_snapshots(orders)
-    line_facts = lines.select("order_id", "product_id", "seller_id", "price", "freight_value").join(
-        products.select("product_id", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"),
-        "product_id",
-        "left",
+    line_facts = lines.select("order_id", "product_id", "price", "freight_value").join(
+        products.select("product_id", *SIZES), "product_id", "left"
     )
     per_order = line_facts.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("product_id").alias("n_products"),
-        F.count_distinct("seller_id").alias("n_sellers"),
         F.sum("price").alias("price_sum"),
         F.sum("freight_value").alias("freight_sum"),
         F.sum("product_weight_g").alias("weight_sum"),
         F.sum(F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")).alias("volume_sum"),
     )
     main_seller = (
-        line_facts.groupBy("order_id", "seller_id")
+        lines.groupBy("order_id", "seller_id")
         .agg(F.count(F.lit(1)).alias("_k"))
         .groupBy("order_id")
-        .agg(F.max(F.struct("_k", "seller_id")).alias("_m"))
-        .select("order_id", F.col("_m.seller_id").alias("seller_id"))
+        .agg(F.count("seller_id").alias("n_sellers"), F.max(F.struct("_k", "seller_id")).alias("_m"))
+        .select("order_id", "n_sellers", F.col("_m.seller_id").alias("seller_id"))
     )
     feats = (
         current.join(per_order, "order_id", "left")
@@ -100,7 +100,8 @@ def purchase_features(orders: DataFrame, lines: DataFrame, products: DataFrame,
         }
     )
     if zips is not None:
-        centre = zips.select(F.col("geolocation_zip_code_prefix").alias("_zip"), F.col("geolocation_lat").alias("_lat"), F.col("geolocation_lng").alias("_lng"))
+        # Stored, the centres are averaged once, and Spark knows that they are small before it shuffles orders to join them.
+        centre = _stored(zips.select(F.col("geolocation_zip_code_prefix").alias("_zip"), F.col("geolocation_lat").alias("_lat"), F.col("geolocation_lng").alias("_lng")), "centres")
         b = centre.select(F.col("_zip").alias("customer_zip_code_prefix"), F.col("_lat").alias("b_lat"), F.col("_lng").alias("b_lng"))
         s = centre.select(F.col("_zip").alias("seller_zip_code_prefix"), F.col("_lat").alias("s_lat"), F.col("_lng").alias("s_lng"))
         feats = feats.join(b, "customer_zip_code_prefix", "left").join(s, "seller_zip_code_prefix", "left")
@@ -111,6 +112,7 @@ def purchase_features(orders: DataFrame, lines: DataFrame, products: DataFrame,
 NUMERIC = ["n_lines", "n_products", "n_sellers", "price_sum", "freight_sum", "weight_sum", "volume_sum",
            "est_days", "purchase_month", "purchase_dow", "purchase_hour", "freight_ratio", "same_state", "purchase_day"]
 STATES = ["customer_state", "seller_state"]
+SIZES = ["product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"]
 
 
 def _fill(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -144,10 +146,16 @@ def add_track_records(examples: DataFrame, cols: list[str], prior_weight: float
     and the new columns.
     """
     examples = examples.withColumn("bought", F.to_date(PURCHASE))
-    usual = _known_outcomes(examples, F.lit("all")).select("bought", F.coalesce(F.try_divide("s", "n"), F.lit(0.0)).alias("track_all"))
+    # Stored, records of few keys are known to be small, and examples are not shuffled to join them.
+    records = write_tables(
+        examples.sparkSession,
+        {"track_all": _known_outcomes(examples, F.lit("all")), **{f"track_{c}": _known_outcomes(examples, F.col(c)) for c in cols}},
+        "models",
+    )
+    usual = records["track_all"].select("bought", F.coalesce(F.try_divide("s", "n"), F.lit(0.0)).alias("track_all"))
     out = examples.join(usual, "bought", "left").fillna(0.0, subset=["track_all"])
     for c in cols:
-        known = _known_outcomes(examples, F.col(c)).withColumnRenamed("key", c)
+        known = records[f"track_{c}"].withColumnRenamed("key", c)
         s, n = (F.coalesce(x, F.lit(0)) for x in ("s", "n"))
         out = (
             out.join(known, [c, "bought"], "left")
@@ -169,7 +177,8 @@ def feature_points(examples: DataFrame, numeric: list[str], keys: list[str], tra
     come without the joins that made them, and in few partitions a pass costs
     what its rows cost rather than what starting its tasks does.
     """
-    examples = _stored(_fill(examples, numeric), "examples")
+    used = dict.fromkeys([*keys, "order_id", "label", *numeric, *STATES, *([PURCHASE, ARRIVAL, *track] if track else [])])
+    examples = _stored(_fill(examples, numeric).select(*used), "examples")
     indexer = StringIndexer(inputCols=STATES, outputCols=[f"{c}_ix" for c in STATES], handleInvalid="keep")
     states = indexer.fit(examples.where(~is_holdout()))
     if track:
@@ -358,8 +367,15 @@ def category_revenue_forecast(orders, lines, cats, horizon: int = 3) -> DataFram
 
 
 def _order_tables(spark, folder):
-    orders, lines, products, sellers, buyers = cleaned(spark, folder, "order_headers", "order_lines", "catalog_products", "merchants", "buyers")
-    return orders, lines, impute_median(products), sellers, buyers
+    """Parsed orders and the cleaned tables around them.
+
+    Orders keep their repeat rows: features take each order's most advanced
+    snapshot, which copies do not change.  Only the measures that features
+    read are filled.
+    """
+    orders = coerce_timestamps(raw_table(spark, folder, "order_headers"))
+    lines, products, sellers, buyers = cleaned(spark, folder, "order_lines", "catalog_products", "merchants", "buyers")
+    return orders, lines, impute_median(products, SIZES), sellers, buyers
 
 
 def negative_review_classifier_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from marketlens.operators.cleaning import dedupe_table
+from marketlens.operators.cleaning import coerce_timestamps, dedupe_table
 from marketlens.plans import models
 from marketlens.plans.common import categories, cleaned, gross, is_live
+from marketlens.schemas import ORDER_TIMESTAMPS
 from marketlens.sources.tables import raw_table
 
 
@@ -61,6 +62,29 @@ def test_track_records_hold_only_earlier_outcomes(spark):
     assert got == {"a": (0, 0), "0": (0, 0), "b": (0, 0), "c": (1, 1), "d": (0.5, 0.5), "e": (0.75, 0.75)}
 
 
+def _small_shop(spark):
+    """Made-up order "a": a copied early snapshot and a later one, three items of two products and two sellers."""
+    stamps = ", ".join(f"{c} string" for c in ORDER_TIMESTAMPS)
+    early = ("a", "c", "shipped", "2022-01-01 10:00:00", "2022-01-01 11:00:00", None, None, "2022-01-09 10:00:00")
+    late = ("a", "c", "delivered", "2022-01-01 10:00:00", "2022-01-01 11:00:00", "2022-01-02 10:00:00", "2022-01-05 10:00:00", "2022-01-09 10:00:00")
+    orders = coerce_timestamps(spark.createDataFrame([early, early, late], f"order_id string, customer_id string, order_status string, {stamps}"))
+    lines = spark.createDataFrame(
+        [("a", "p", "s", 1.0, 0.5), ("a", "q", "s", 2.0, 0.5), ("a", "q", "t", 4.0, 0.5)],
+        "order_id string, product_id string, seller_id string, price double, freight_value double")
+    products = spark.createDataFrame([("p", 1.0, 1.0, 1.0, 1.0), ("q", 2.0, 1.0, 1.0, 2.0)], f"product_id string, {', '.join(f'{c} double' for c in models.SIZES)}")
+    sellers = spark.createDataFrame([("s", "SP", 1), ("t", "RJ", 2)], "seller_id string, seller_state string, seller_zip_code_prefix long")
+    buyers = spark.createDataFrame([("c", "SP", 2)], "customer_id string, customer_state string, customer_zip_code_prefix long")
+    return orders, lines, products, sellers, buyers
+
+
+def test_purchase_features_count_without_copying_item_rows(spark):
+    found = models.purchase_features(*_small_shop(spark))
+    (row,) = found.collect()
+    assert (row.order_status, row.n_lines, row.n_products, row.n_sellers, row.seller_id) == ("delivered", 3, 2, 2, "s")
+    assert (row.price_sum, row.freight_sum, row.weight_sum, row.volume_sum, row.same_state) == (7.0, 1.5, 5.0, 5.0, 1.0)
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_trees_train_on_all_rows_in_few_partitions(spark):
     seen = []
 
