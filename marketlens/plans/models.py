@@ -52,8 +52,8 @@ def _days(start: str, end: str) -> Column:
 
 
 def purchase_features(orders: DataFrame, lines: DataFrame, products: DataFrame, sellers: DataFrame,
-                      buyers: DataFrame, zips: DataFrame | None = None) -> DataFrame:
-    """One row per order with facts known when it was placed.
+                      buyers: DataFrame, zips: DataFrame | None = None, asked: DataFrame | None = None) -> DataFrame:
+    """One row per order with facts known when it was placed, or one per row of ``asked`` that has an order.
 
     Order rows are reduced to each order's most advanced snapshot; item
     rows are summed per order; the seller side uses the order's seller with
@@ -61,8 +61,13 @@ def purchase_features(orders: DataFrame, lines: DataFrame, products: DataFrame,
 
     Distinct products and sellers are counted in separate groupings, as two
     distinct counts in one would copy every item row for each of them.
+    Rows of ``asked`` meet their order while orders are still dealt by
+    ``order_id``; joined to the finished features, all of these would be
+    shuffled once more.
     """
     current = latest_snapshots(orders)
+    if asked is not None:
+        current = asked.join(current, "order_id")
     line_facts = lines.select("order_id", "product_id", "price", "freight_value").join(
         products.select("product_id", *SIZES), "product_id", "left"
     )
@@ -203,8 +208,14 @@ def negative_review_classifier(orders, lines, reviews_raw, products, sellers, bu
     Features add the delivery outcome to the purchase facts: whether and
     how late the order arrived, and its status.
     """
-    feats = purchase_features(orders, lines, products, sellers, buyers).withColumns(
+    reviews = (
+        reviews_raw.select("review_id", "order_id", "review_score")
+        .where(F.col("review_score").isNotNull())
+        .dropDuplicates(["review_id", "order_id"])
+    )
+    examples = purchase_features(orders, lines, products, sellers, buyers, asked=reviews).withColumns(
         {
+            "label": (F.col("review_score") <= 2).cast("double"),
             "delivered": is_delivered().cast("double"),
             "arrived": F.col(ARRIVAL).isNotNull().cast("double"),
             "days_late": _days(ESTIMATE, ARRIVAL),
@@ -213,13 +224,6 @@ def negative_review_classifier(orders, lines, reviews_raw, products, sellers, bu
         }
     )
     numeric = NUMERIC + ["delivered", "arrived", "days_late", "actual_days", "live"]
-    examples = (
-        reviews_raw.select("review_id", "order_id", "review_score")
-        .where(F.col("review_score").isNotNull())
-        .dropDuplicates(["review_id", "order_id"])
-        .join(feats, "order_id")
-        .withColumn("label", (F.col("review_score") <= 2).cast("double"))
-    )
     gbt = GBTClassifier(maxIter=60, maxDepth=4, stepSize=0.1, seed=7, maxBins=64)
     return _train_and_score(examples, numeric, gbt, ["review_id", "order_id"], "p_negative")
 

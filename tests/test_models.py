@@ -85,6 +85,13 @@ def test_purchase_features_count_without_copying_item_rows(spark):
     assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_purchase_features_of_asked_rows(spark):
+    # Made-up reviews: two of the order, one of an order that does not exist.
+    reviews = spark.createDataFrame([("r1", "a", 5), ("r2", "a", 1), ("r3", "z", 1)], "review_id string, order_id string, review_score long")
+    found = models.purchase_features(*_small_shop(spark), asked=reviews).collect()
+    assert sorted((r.review_id, r.review_score, r.n_lines, r.customer_state) for r in found) == [("r1", 5, 3, "SP"), ("r2", 1, 3, "SP")]
+
+
 def test_trees_train_on_all_rows_in_few_partitions(spark):
     seen = []
 
